@@ -49,3 +49,8 @@ def utc_instant(value: _dt.datetime) -> Column:
     """An instant given by its UTC wall time, independent of the session zone."""
     epoch = _dt.datetime(1970, 1, 1)
     return F.timestamp_micros(F.lit((value.replace(tzinfo=None) - epoch) // _dt.timedelta(microseconds=1)))
+
+
+def local_micros(local: Column) -> Column:
+    """Microseconds of a local (zone-less) time since 1970-01-01 00:00, with no zone rules applied."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), local)
