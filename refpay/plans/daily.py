@@ -98,10 +98,13 @@ def visible_as_of(
     return out
 
 
-def build_trial_status(sources: Sources, config: RunConfig, trials: DataFrame) -> DataFrame:
-    versions = enrich_subscriptions(
-        sources.history, sources.items, sources.customers, sources.products, config.product_type
-    )
+def subscription_versions(sources: Sources, config: RunConfig = RunConfig()) -> DataFrame:
+    return enrich_subscriptions(sources.history, sources.items, sources.customers, sources.products, config.product_type)
+
+
+def build_trial_status(sources: Sources, config: RunConfig, trials: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    if versions is None:
+        versions = subscription_versions(sources, config)
     return qualify_trials(trials, versions, sources.invoices, config.min_subtotal, config.months, config.recency)
 
 
@@ -119,8 +122,13 @@ def run_daily(
     run_ts: _dt.datetime,
     config: RunConfig = RunConfig(),
     stop_after: str | None = None,
+    versions: DataFrame | None = None,
 ) -> RunReport:
-    """One daily reward run over ``sources`` into ``store`` at ``run_ts`` (UTC)."""
+    """One daily reward run over ``sources`` into ``store`` at ``run_ts`` (UTC).
+
+    ``versions`` may hold subscription versions prepared once for several runs
+    over the same billing tables (see ``prepare_versions``).
+    """
     spark = store.spark
     report = RunReport(run_ts)
     point_rules = validate_point_rules(sources.point_rules)
@@ -131,7 +139,8 @@ def run_daily(
         attribute_trials(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract),
         REPLACED_KEYS["trials"],
     )
-    status = store.replace("trial_status", build_trial_status(sources, config, trials), REPLACED_KEYS["trial_status"])
+    report.trials = store.last_rows
+    status = store.replace("trial_status", build_trial_status(sources, config, trials, versions), REPLACED_KEYS["trial_status"])
 
     report.added["referrers"] = store.append_new("referrers", register_referrers(trials, run_ts), INCREMENTAL_KEYS["referrers"]).rows_added
     report.added["referrals"] = store.append_new(
@@ -154,7 +163,6 @@ def run_daily(
     _guard_run_time(ledger, run_ts)
     deltas = ledger_deltas(referrers, referrals, store.read("credits"), ledger, run_ts)
     report.added["ledger"] = store.append_new("ledger", deltas, INCREMENTAL_KEYS["ledger"]).rows_added
-    report.trials = trials.count()
     _log_run(spark, store, report, "success")
     return report
 
@@ -204,6 +212,11 @@ def full_refresh(sources: Sources, store: TableStore, run_ts: _dt.datetime, tabl
     return refused
 
 
+def prepare_versions(sources: Sources, store: TableStore, config: RunConfig = RunConfig()) -> DataFrame:
+    """Subscription versions written once, for runs that share the same billing tables."""
+    return store.replace("subscription_versions", subscription_versions(sources, config))
+
+
 def completed_runs(store: TableStore) -> set[_dt.datetime]:
     """Run times (UTC, naive) of runs that finished, from the run log."""
     log = store.read("run_log")
@@ -230,6 +243,7 @@ def backfill(
     unfinished day.
     """
     done = completed_runs(store)
+    versions = prepare_versions(sources, store, config)
     reports = []
     day = first_day
     while day <= last_day:
@@ -237,7 +251,7 @@ def backfill(
         run_ts = midnight + _dt.timedelta(hours=run_hour)
         if run_ts not in done:
             view = visible_as_of(sources, orders_loaded_before=midnight, invoices_due_before=midnight)
-            reports.append(run_daily(view, store, run_ts, config))
+            reports.append(run_daily(view, store, run_ts, config, versions=versions))
         day += _dt.timedelta(days=1)
     return reports
 

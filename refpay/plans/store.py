@@ -52,6 +52,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.protected = frozenset(protected)
+        self.last_rows = 0
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -82,7 +83,7 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         stored = self.spark.read.parquet(self.path(name))
         if key is not None:
-            self._check(name, stored, key)
+            self.last_rows = self._check(name, stored, key)["rows"]
         return stored
 
     def append_new(self, name: str, candidates: DataFrame, key: Sequence[str]) -> AppendResult:
