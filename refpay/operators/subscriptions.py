@@ -154,3 +154,39 @@ def subscription_plan_changes(items: DataFrame, products: DataFrame) -> DataFram
         F.col("last.plan_id").alias("last_plan"),
         F.col("sub_category").alias("last_category"),
     )
+
+
+STATE_COLUMNS = ["id", "customer_id", "created", "cancel_at", "canceled_at", "status", "_synced_at"]
+
+
+def _version(df: DataFrame) -> Column:
+    return F.struct(
+        "_synced_at",
+        F.col("cancel_at").isNotNull().alias("has_cancel_at"),
+        "cancel_at",
+        "canceled_at",
+        "customer_id",
+        "created",
+        "status",
+    )
+
+
+def merge_subscription_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Upsert captured history rows into a current-state table keyed by id.
+
+    A row replaces the stored one when captured later, or at the same time
+    with the tie rules of ``subscription_current_state``; exact repeats change
+    nothing and unseen ids are inserted. The merge keeps the greatest version
+    per id, so it is associative and idempotent: merging a batch twice, or
+    several days at once, gives the same table as merging day by day.
+    """
+    rows = changes.select("id", _version(changes).alias("v"))
+    if state is not None:
+        rows = state.select("id", _version(state).alias("v")).unionByName(rows)
+    merged = rows.groupBy("id").agg(F.max("v").alias("v"))
+    return merged.select("id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
+
+
+def state_view(state: DataFrame) -> DataFrame:
+    """The current-state table as reported: id, customer_id, created, end_date, status."""
+    return state.select("id", "customer_id", "created", F.coalesce("cancel_at", "canceled_at").alias("end_date"), "status")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from refpay.functions.keys import surrogate_key
 from refpay.functions.text import normalize_email
 from refpay.functions.time import shift_hours, utc_date
+from refpay.operators import approx
 from refpay.operators import attribution as attr
+from refpay.operators import identity as ident
 from refpay.operators import ledger as led
 from refpay.operators import payouts as pay
 from refpay.operators import qualification as qual
@@ -472,3 +474,42 @@ def build_duration_trend(spark: SparkSession, folder: str) -> DataFrame:
 def node_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return tel.node_failure_rates(read_source(spark, folder, "run_nodes"))
 
+
+
+# ---------------------------------------------------------------- identity, estimates, state merge
+
+
+def buyer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records grouped into buyers through shared emails and subscriptions."""
+    src = _sources(spark, folder)
+    return ident.buyer_identity_clusters(src.orders, src.customers, src.history)
+
+
+def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_buyers(read_source(spark, folder, "tracking_orders"))
+
+
+def approx_subtotal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_subtotal_quantiles(read_source(spark, folder, "invoice"))
+
+
+def approx_referrer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_referrer_reach(read_source(spark, folder, "tracking_orders"))
+
+
+def merge_subscription_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a current-state subscription table by merging captured history changes in time order.
+
+    Changes are merged one calendar year of capture time (UTC) at a time, each
+    merge writing a new snapshot; a stopped job resumes from the last written
+    year, and merging a year twice changes nothing.
+    """
+    history = read_source(spark, folder, "subscription_history")
+    store = _fresh_store(spark, "subscription-state")
+    year = F.year(utc_date(F.col("_synced_at")))
+    years = [r[0] for r in history.select(year.alias("y")).distinct().orderBy("y").collect()]
+    state = None
+    for y in years:
+        batch = history.where(year == F.lit(y))
+        state = store.replace(f"subscription_state/year={y}", subs.merge_subscription_changes(state, batch), ["id"])
+    return subs.state_view(state)
