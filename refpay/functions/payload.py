@@ -53,7 +53,11 @@ def referrer_by_key(payload: Column) -> Column:
     when either level is not valid JSON, the key is absent, its value is JSON
     null, or the text is empty.
     """
-    raw = affiliate_text(payload)
+    return referrer_in_text(affiliate_text(payload))
+
+
+def referrer_in_text(raw: Column) -> Column:
+    """``affiliate_id`` of an affiliate text that is itself JSON; NULL otherwise or when empty."""
     return F.when(is_valid_json(raw), non_empty(F.get_json_object(raw, "$." + AFFILIATE_MARK)))
 
 

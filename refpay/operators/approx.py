@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from refpay.functions.payload import affiliate_text, mentions_affiliate, referrer_by_position
 from refpay.functions.text import non_empty, normalize_email
 from refpay.operators.attribution import REWARDED_FUNNEL
+from refpay.operators.relational import with_computed
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -42,11 +43,11 @@ def approx_subtotal_quantiles(invoices: DataFrame, accuracy: int = QUANTILE_ACCU
 
 def approx_referrer_reach(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per affiliate over every funnel: estimated distinct buyers and exact orders (copies once)."""
-    raw = affiliate_text(F.col("json"))
+    raw = F.col("_raw")
     referrer = F.when(mentions_affiliate(raw), referrer_by_position(raw))
     buyer = non_empty(normalize_email(F.col("email")))
     return (
-        orders.dropDuplicates(["id"])
+        with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
         .select(referrer.alias("referrer_id"), buyer.alias("buyer"))
         .where(F.col("referrer_id").isNotNull())
         .groupBy("referrer_id")

@@ -17,11 +17,12 @@ from refpay.functions.payload import (
     affiliate_text,
     mentions_affiliate,
     payload_subscription_id,
-    referrer_by_key,
     referrer_by_position,
+    referrer_in_text,
 )
 from refpay.functions.text import normalize_email
 from refpay.functions.time import shift_hours
+from refpay.operators.relational import with_computed
 
 REWARDED_FUNNEL = "4417"
 LOCAL_TO_UTC_HOURS = 7
@@ -48,14 +49,6 @@ def funnel_orders(orders: DataFrame, funnel_id: str | int = REWARDED_FUNNEL) ->
     return orders.where(F.col("funnel_id") == F.lit(str(funnel_id))).select("id", "email", "dt", "funnel_id", "json")
 
 
-def referrer_column(extract: str) -> Callable[[Column], Column]:
-    if extract == "position":
-        return lambda payload: referrer_by_position(affiliate_text(payload))
-    if extract == "key":
-        return referrer_by_key
-    raise ValueError(f"unknown referrer extraction {extract!r}")
-
-
 def attributed_orders(
     orders: DataFrame,
     funnel_id: str | int = REWARDED_FUNNEL,
@@ -69,11 +62,15 @@ def attributed_orders(
     UTC), referrer_id, json. Exact copies are kept; callers that count orders
     dedupe by id.
     """
-    raw = affiliate_text(F.col("json"))
-    referrer = referrer_column(extract)(F.col("json"))
+    if extract == "position":
+        referrer = referrer_by_position(F.col("_raw"))
+    elif extract == "key":
+        referrer = referrer_in_text(F.col("_raw"))
+    else:
+        raise ValueError(f"unknown referrer extraction {extract!r}")
     return (
-        funnel_orders(orders, funnel_id)
-        .where(mentions_affiliate(raw))
+        with_computed(funnel_orders(orders, funnel_id), _raw=affiliate_text(F.col("json")))
+        .where(mentions_affiliate(F.col("_raw")))
         .select(
             F.col("id").alias("id_tracking_order"),
             normalize(F.col("email")).alias("email"),
@@ -125,18 +122,19 @@ def attribute_trials(
 
 def extract_referrers(orders: DataFrame) -> DataFrame:
     """Per distinct order id: whether the payload mentions an affiliate and its positional referrer."""
-    raw = affiliate_text(F.col("json"))
-    mentions = mentions_affiliate(raw)
-    return orders.dropDuplicates(["id"]).select(
+    rows = with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
+    mentions = mentions_affiliate(F.col("_raw"))
+    return rows.select(
         "id",
         mentions.alias("mentions"),
-        F.when(mentions, referrer_by_position(raw)).alias("referrer_id"),
+        F.when(mentions, referrer_by_position(F.col("_raw"))).alias("referrer_id"),
     )
 
 
 def extract_referrers_by_key(orders: DataFrame) -> DataFrame:
     """Per distinct order id: the affiliate code read by field name."""
-    return orders.dropDuplicates(["id"]).select("id", referrer_by_key(F.col("json")).alias("referrer_id"))
+    rows = with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
+    return rows.select("id", referrer_in_text(F.col("_raw")).alias("referrer_id"))
 
 
 def attribution_conflicts(orders: DataFrame, funnel_id: str | int = REWARDED_FUNNEL) -> DataFrame:

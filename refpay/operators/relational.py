@@ -29,6 +29,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def struct_field_names(df: DataFrame, col: str) -> list[str]:
-    """Field names of a struct column."""
-    return [f.name for f in df.schema[col].dataType.fields]
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Catalyst inlines projected expressions into the filters above them, so an
+    expensive expression (parsing a JSON payload) used by a filter and by the
+    output is otherwise evaluated several times per row. Evaluated inside a
+    one-row generator, it becomes a plain column that later filters read.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))))

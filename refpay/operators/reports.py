@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refpay.functions.payload import affiliate_text, is_valid_json, mentions_affiliate, referrer_by_position
+from refpay.functions.payload import AFFILIATE_PATH, affiliate_text, is_valid_json, mentions_affiliate, referrer_by_position
 from refpay.functions.text import non_empty, normalize_email
 from refpay.functions.time import local_micros, month_start, utc_date
 from refpay.operators.attribution import REWARDED_FUNNEL, attributed_orders
 from refpay.operators.qualification import PAID_STATUS, RECENT, UNMATCHED, UNPAID
+from refpay.operators.relational import with_computed
 
 
 def rejection_reasons_by_month(status: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def referrer_conversion(status: DataFrame) -> DataFrame:
 
 def funnel_daily_orders(orders: DataFrame) -> DataFrame:
     """Per funnel and local day: orders, distinct buyers and affiliate-tagged orders (copies once)."""
-    rows = orders.dropDuplicates(["id"])
-    raw = affiliate_text(F.col("json"))
+    rows = with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
+    raw = F.col("_raw")
     tagged = mentions_affiliate(raw) & referrer_by_position(raw).isNotNull()
     buyer = non_empty(normalize_email(F.col("email")))
     return rows.groupBy("funnel_id", F.to_date("dt").alias("day")).agg(
@@ -239,10 +240,12 @@ def replicated_order_copies(orders: DataFrame) -> DataFrame:
 
 def attribution_drop_causes(orders: DataFrame, funnel_id: str = REWARDED_FUNNEL) -> DataFrame:
     """Why rewarded-funnel orders carry no usable affiliate, by month of order and first cause."""
-    rows = orders.where(F.col("funnel_id") == F.lit(funnel_id)).dropDuplicates(["id"])
-    raw = affiliate_text(F.col("json"))
+    deduped = orders.where(F.col("funnel_id") == F.lit(funnel_id)).dropDuplicates(["id"])
+    rows = with_computed(deduped, _valid=F.coalesce(is_valid_json(F.col("json")), F.lit(False)))
+    rows = with_computed(rows, _raw=F.when(F.col("_valid"), F.get_json_object(F.col("json"), AFFILIATE_PATH)))
+    raw = F.col("_raw")
     cause = (
-        F.when(~F.coalesce(is_valid_json(F.col("json")), F.lit(False)), F.lit("bad_json"))
+        F.when(~F.col("_valid"), F.lit("bad_json"))
         .when(raw.isNull(), F.lit("no_field"))
         .when(~mentions_affiliate(raw), F.lit("no_mention"))
         .when(referrer_by_position(raw).isNull(), F.lit("empty_referrer"))
