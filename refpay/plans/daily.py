@@ -25,7 +25,7 @@ from refpay.operators.quality import KEYED_OUTPUTS, check_output_keys
 from refpay.operators.rewards import award_credits, award_points, register_referrers
 from refpay.operators.subscriptions import REWARDED_TYPE, enrich_subscriptions
 from refpay.plans.store import KeyCheckError, RefreshRefused, TableStore
-from refpay.sources.rules import validate_credit_tiers, validate_point_rules
+from refpay.sources.rules import validate_rules
 from refpay.sources.tables import Sources
 
 INCREMENTAL_KEYS = {
@@ -131,8 +131,7 @@ def run_daily(
     """
     spark = store.spark
     report = RunReport(run_ts)
-    point_rules = validate_point_rules(sources.point_rules)
-    tiers = validate_credit_tiers(sources.credit_tiers)
+    point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
 
     trials = store.replace(
         "trials",
@@ -187,8 +186,7 @@ def full_refresh(sources: Sources, store: TableStore, run_ts: _dt.datetime, tabl
     are rebuilt from their inputs in dependency order.
     """
     refused: dict[str, bool] = {}
-    point_rules = validate_point_rules(sources.point_rules)
-    tiers = validate_credit_tiers(sources.credit_tiers)
+    point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
     for name in RUN_TABLES:
         if name not in tables:
             continue

@@ -19,7 +19,7 @@ from refpay.operators.rewards import award_credits, award_points, register_refer
 from refpay.plans.daily import RunConfig, build_trial_status, prepare_versions, run_daily, visible_as_of
 from refpay.plans.store import TableStore
 from refpay.session import scratch_store_path
-from refpay.sources.rules import validate_credit_tiers, validate_point_rules
+from refpay.sources.rules import validate_rules
 from refpay.sources.tables import Sources, load_sources
 
 # The standard pair of consecutive daily runs: the first sees orders loaded
@@ -62,8 +62,9 @@ def first_run_tables(sources: Sources, run_ts: _dt.datetime = FIRST_RUN_TS, conf
     trials = attribute_trials(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract)
     status = build_trial_status(sources, config, trials)
     referrers = register_referrers(trials, run_ts)
-    referrals = award_points(status, validate_point_rules(sources.point_rules), run_ts)
-    credits = award_credits(referrers, referrals, validate_credit_tiers(sources.credit_tiers), run_ts)
+    point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
+    referrals = award_points(status, point_rules, run_ts)
+    credits = award_credits(referrers, referrals, tiers, run_ts)
     ledger = ledger_deltas(referrers, referrals, credits, None, run_ts)
     return {
         "trials": trials,

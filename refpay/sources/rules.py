@@ -24,28 +24,59 @@ def _fail_if(problems: dict[str, int], table: str) -> None:
         raise RuleError(f"{table} rejected: {bad}")
 
 
-def validate_point_rules(point_rules: DataFrame) -> DataFrame:
-    """Point rules with unique, non-NULL categories and non-NULL points."""
-    stats = point_rules.agg(
+def _point_rule_stats(point_rules: DataFrame) -> DataFrame:
+    return point_rules.agg(
+        F.lit("point_rules").alias("t"),
         F.count("*").alias("rows"),
         F.count_if(F.col("sub_category").isNull() | F.col("points").isNull()).alias("nulls"),
         (F.count("sub_category") - F.count_distinct("sub_category")).alias("duplicates"),
-    ).first()
-    _fail_if({"too_many_rows": int(stats["rows"] > MAX_RULE_ROWS), "nulls": stats["nulls"], "duplicate_sub_category": stats["duplicates"]}, "point_rules")
+    )
+
+
+def _tier_stats(credit_tiers: DataFrame) -> DataFrame:
+    return credit_tiers.agg(
+        F.lit("credit_tiers").alias("t"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("level").isNull() | F.col("points").isNull() | F.col("credits").isNull()).alias("nulls"),
+        (F.count("level") - F.count_distinct("level")).alias("duplicates"),
+    )
+
+
+def _check_stats(rows) -> None:
+    for r in rows:
+        _fail_if({"too_many_rows": int(r["rows"] > MAX_RULE_ROWS), "nulls": r["nulls"], "duplicate_key": r["duplicates"]}, r["t"])
+
+
+def _check_rising(credit_tiers: DataFrame) -> None:
+    """Tier points must rise with level; run only once the table is known to be small."""
+    prev = F.lag("points").over(Window.orderBy("level"))
+    falling = credit_tiers.select((F.col("points") <= prev).alias("_falls")).where(F.col("_falls")).limit(1).count()
+    _fail_if({"points_not_rising": falling}, "credit_tiers")
+
+
+def validate_rules(point_rules: DataFrame, credit_tiers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check both rule tables; return them with fixed columns.
+
+    Point rules: unique, non-NULL categories and non-NULL points. Credit tiers:
+    unique levels, no NULLs, points rising with level. Each must hold at most
+    ``MAX_RULE_ROWS`` rows, the bound that lets awards broadcast them; the
+    ordering check runs only after that bound is proven.
+    """
+    _check_stats(_point_rule_stats(point_rules).unionByName(_tier_stats(credit_tiers)).collect())
+    _check_rising(credit_tiers)
+    return point_rules.select("sub_category", "points"), credit_tiers.select("level", "points", "credits")
+
+
+def validate_point_rules(point_rules: DataFrame) -> DataFrame:
+    """Point rules with unique, non-NULL categories and non-NULL points."""
+    _check_stats(_point_rule_stats(point_rules).collect())
     return point_rules.select("sub_category", "points")
 
 
 def validate_credit_tiers(credit_tiers: DataFrame) -> DataFrame:
     """Credit tiers with unique levels, no NULLs and points rising with level."""
-    rows = credit_tiers.limit(MAX_RULE_ROWS + 1).count()
-    _fail_if({"too_many_rows": int(rows > MAX_RULE_ROWS)}, "credit_tiers")
-    ordered = credit_tiers.withColumn("_prev", F.lag("points").over(Window.orderBy("level")))
-    stats = ordered.agg(
-        F.count_if(F.col("level").isNull() | F.col("points").isNull() | F.col("credits").isNull()).alias("nulls"),
-        (F.count("level") - F.count_distinct("level")).alias("duplicates"),
-        F.count_if(F.col("points") <= F.col("_prev")).alias("not_rising"),
-    ).first()
-    _fail_if({"nulls": stats["nulls"], "duplicate_level": stats["duplicates"], "points_not_rising": stats["not_rising"]}, "credit_tiers")
+    _check_stats(_tier_stats(credit_tiers).collect())
+    _check_rising(credit_tiers)
     return credit_tiers.select("level", "points", "credits")
 
 
@@ -55,14 +86,15 @@ def load_reward_rules(point_rules: DataFrame, credit_tiers: DataFrame) -> DataFr
     kind 'points': name = sub_category, amount = points; kind 'credits': level,
     threshold = tier points, amount = credits. All numbers are 64-bit.
     """
-    points = validate_point_rules(point_rules).select(
+    point_rules, credit_tiers = validate_rules(point_rules, credit_tiers)
+    points = point_rules.select(
         F.lit("points").alias("kind"),
         F.col("sub_category").alias("name"),
         F.lit(None).cast("long").alias("level"),
         F.lit(None).cast("long").alias("threshold"),
         F.col("points").cast("long").alias("amount"),
     )
-    credits = validate_credit_tiers(credit_tiers).select(
+    credits = credit_tiers.select(
         F.lit("credits").alias("kind"),
         F.lit(None).cast("string").alias("name"),
         F.col("level").cast("long").alias("level"),
