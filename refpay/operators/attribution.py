@@ -7,7 +7,7 @@ the winner is the earliest *attributed* order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +55,13 @@ def attributed_orders(
     shift: int = LOCAL_TO_UTC_HOURS,
     normalize: Callable[[Column], Column] = normalize_email,
     extract: str = "position",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Funnel orders whose payload mentions an affiliate and names a non-empty referrer.
 
     Columns: id_tracking_order, email (normalised), email_orig, dt (shifted to
-    UTC), referrer_id, json. Exact copies are kept; callers that count orders
-    dedupe by id.
+    UTC), referrer_id, json, then the order columns named in ``keep``. Exact
+    copies are kept; callers that count orders dedupe by id.
     """
     if extract == "position":
         referrer = referrer_by_position(F.col("_raw"))
@@ -68,8 +69,9 @@ def attributed_orders(
         referrer = referrer_in_text(F.col("_raw"))
     else:
         raise ValueError(f"unknown referrer extraction {extract!r}")
+    scanned = orders.where(F.col("funnel_id") == F.lit(str(funnel_id))).select("id", "email", "dt", "json", *keep)
     return (
-        with_computed(funnel_orders(orders, funnel_id), _raw=affiliate_text(F.col("json")))
+        with_computed(scanned, _raw=affiliate_text(F.col("json")))
         .where(mentions_affiliate(F.col("_raw")))
         .select(
             F.col("id").alias("id_tracking_order"),
@@ -78,6 +80,7 @@ def attributed_orders(
             shift_hours(F.col("dt"), shift).alias("dt"),
             referrer.alias("referrer_id"),
             F.col("json"),
+            *keep,
         )
         .where(F.col("referrer_id").isNotNull())
     )
@@ -107,7 +110,12 @@ def attribute_trials(
     Keyed by id_tracking_order (one row per normalised email). The same-day
     match key is a digest of (email, UTC date of the shifted order time).
     """
-    trials = first_touch(attributed_orders(orders, funnel_id, shift, normalize, extract))
+    return trials_from_attributed(attributed_orders(orders, funnel_id, shift, normalize, extract))
+
+
+def trials_from_attributed(attributed: DataFrame) -> DataFrame:
+    """Trials (first touch per email) from attributed orders, with the same-day match key."""
+    trials = first_touch(attributed)
     return trials.select(
         "id_tracking_order",
         "email",

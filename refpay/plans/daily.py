@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refpay.functions.time import ntz_literal, utc_instant
-from refpay.operators.attribution import LOCAL_TO_UTC_HOURS, REWARDED_FUNNEL, attribute_trials
+from refpay.operators.attribution import (
+    LOCAL_TO_UTC_HOURS,
+    REWARDED_FUNNEL,
+    attribute_trials,
+    attributed_orders,
+    trials_from_attributed,
+)
 from refpay.operators.ledger import ledger_deltas
 from refpay.operators.qualification import LOOKBACK_MONTHS, MIN_SUBTOTAL, qualify_trials
 from refpay.operators.quality import KEYED_OUTPUTS, check_output_keys
@@ -91,7 +97,10 @@ def visible_as_of(
     """
     out = sources
     if orders_loaded_before is not None:
-        out = out.with_(orders=out.orders.where(F.col("loaded_at") < ntz_literal(orders_loaded_before)))
+        loaded = F.col("loaded_at") < ntz_literal(orders_loaded_before)
+        out = out.with_(orders=out.orders.where(loaded))
+        if out.attributed is not None:
+            out = out.with_(attributed=out.attributed.where(loaded))
     if invoices_due_before is not None:
         due = F.col("due_date")
         out = out.with_(invoices=out.invoices.where(due.isNull() | (due < utc_instant(invoices_due_before))))
@@ -102,9 +111,16 @@ def subscription_versions(sources: Sources, config: RunConfig = RunConfig()) ->
     return enrich_subscriptions(sources.history, sources.items, sources.customers, sources.products, config.product_type)
 
 
+def build_trials(sources: Sources, config: RunConfig) -> DataFrame:
+    """Trials of a run, from prepared attributed orders when the sources carry them."""
+    if sources.attributed is not None:
+        return trials_from_attributed(sources.attributed)
+    return attribute_trials(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract)
+
+
 def build_trial_status(sources: Sources, config: RunConfig, trials: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     if versions is None:
-        versions = subscription_versions(sources, config)
+        versions = sources.versions if sources.versions is not None else subscription_versions(sources, config)
     return qualify_trials(trials, versions, sources.invoices, config.min_subtotal, config.months, config.recency)
 
 
@@ -122,24 +138,19 @@ def run_daily(
     run_ts: _dt.datetime,
     config: RunConfig = RunConfig(),
     stop_after: str | None = None,
-    versions: DataFrame | None = None,
 ) -> RunReport:
     """One daily reward run over ``sources`` into ``store`` at ``run_ts`` (UTC).
 
-    ``versions`` may hold subscription versions prepared once for several runs
-    over the same billing tables (see ``prepare_versions``).
+    Sources from ``prepare_runs`` carry derived tables shared by a series of
+    runs; the results are the same as from the raw sources.
     """
     spark = store.spark
     report = RunReport(run_ts)
     point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
 
-    trials = store.replace(
-        "trials",
-        attribute_trials(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract),
-        REPLACED_KEYS["trials"],
-    )
+    trials = store.replace("trials", build_trials(sources, config), REPLACED_KEYS["trials"])
     report.trials = store.last_rows
-    status = store.replace("trial_status", build_trial_status(sources, config, trials, versions), REPLACED_KEYS["trial_status"])
+    status = store.replace("trial_status", build_trial_status(sources, config, trials), REPLACED_KEYS["trial_status"])
 
     report.added["referrers"] = store.append_new("referrers", register_referrers(trials, run_ts), INCREMENTAL_KEYS["referrers"]).rows_added
     report.added["referrals"] = store.append_new(
@@ -194,7 +205,7 @@ def full_refresh(sources: Sources, store: TableStore, run_ts: _dt.datetime, tabl
             if name in store.protected:
                 raise RefreshRefused(f"{name} may not be rebuilt")
             if name == "trials":
-                store.replace(name, attribute_trials(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract), REPLACED_KEYS[name])
+                store.replace(name, build_trials(sources, config), REPLACED_KEYS[name])
             elif name == "trial_status":
                 store.replace(name, build_trial_status(sources, config, store.read("trials")), REPLACED_KEYS[name])
             elif name == "referrers":
@@ -215,6 +226,20 @@ def prepare_versions(sources: Sources, store: TableStore, config: RunConfig = Ru
     return store.replace("subscription_versions", subscription_versions(sources, config))
 
 
+def prepare_runs(sources: Sources, store: TableStore, config: RunConfig = RunConfig()) -> Sources:
+    """Sources for a series of runs over one history, with the costly derived tables written once.
+
+    Order payloads are parsed once into attributed orders that keep their load
+    time, so each run only filters them; subscription versions are built once,
+    as every run sees the whole billing tables.
+    """
+    attributed = attributed_orders(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract, keep=["loaded_at"])
+    return sources.with_(
+        attributed=store.replace("prepared_attributed_orders", attributed),
+        versions=prepare_versions(sources, store, config),
+    )
+
+
 def completed_runs(store: TableStore) -> set[_dt.datetime]:
     """Run times (UTC, naive) of runs that finished, from the run log."""
     log = store.read("run_log")
@@ -241,15 +266,15 @@ def backfill(
     unfinished day.
     """
     done = completed_runs(store)
-    versions = prepare_versions(sources, store, config)
+    prepared = prepare_runs(sources, store, config)
     reports = []
     day = first_day
     while day <= last_day:
         midnight = _dt.datetime.combine(day, _dt.time())
         run_ts = midnight + _dt.timedelta(hours=run_hour)
         if run_ts not in done:
-            view = visible_as_of(sources, orders_loaded_before=midnight, invoices_due_before=midnight)
-            reports.append(run_daily(view, store, run_ts, config, versions=versions))
+            view = visible_as_of(prepared, orders_loaded_before=midnight, invoices_due_before=midnight)
+            reports.append(run_daily(view, store, run_ts, config))
         day += _dt.timedelta(days=1)
     return reports
 

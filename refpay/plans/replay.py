@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refpay.operators.attribution import attribute_trials
 from refpay.operators.ledger import ledger_deltas
 from refpay.operators.rewards import award_credits, award_points, register_referrers
-from refpay.plans.daily import RunConfig, build_trial_status, prepare_versions, run_daily, visible_as_of
+from refpay.plans.daily import RunConfig, build_trial_status, prepare_runs, run_daily, visible_as_of
 from refpay.plans.store import TableStore
 from refpay.session import scratch_store_path
 from refpay.sources.rules import validate_rules
@@ -42,10 +42,10 @@ TWO_DAY_RUNS = [ReplayRun(FIRST_RUN_TS, FIRST_RUN_ORDERS_BEFORE), ReplayRun(SECO
 def replay(spark: SparkSession, sources: Sources, runs: list[ReplayRun], config: RunConfig = RunConfig(), label: str = "replay") -> TableStore:
     """Run the daily job once per entry, in order, into a fresh store."""
     store = TableStore(spark, scratch_store_path(spark, label))
-    versions = prepare_versions(sources, store, config) if len(runs) > 1 else None
+    prepared = prepare_runs(sources, store, config) if len(runs) > 1 else sources
     for run in runs:
-        view = visible_as_of(sources, run.orders_loaded_before, run.invoices_due_before)
-        run_daily(view, store, run.run_ts, config, versions=versions)
+        view = visible_as_of(prepared, run.orders_loaded_before, run.invoices_due_before)
+        run_daily(view, store, run.run_ts, config)
     return store
 
 

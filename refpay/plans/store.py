@@ -1,16 +1,16 @@
 """Parquet tables of the reward job, written so that a run is safe to repeat.
 
 Replaced tables are overwritten from their inputs. Incremental tables only
-gain rows whose key is not stored yet: the new rows are first staged as
-Parquet, which freezes them (re-evaluating an anti join after the append would
-find nothing new) and cuts their lineage, then their keys are checked, then
-they are appended. A run stopped between tables therefore resumes by adding
-only the missing rows. Protected tables refuse a full rebuild.
+gain rows whose key is not stored yet: the new rows are computed against a
+fixed listing of the stored table, their keys are checked, and only then are
+they appended in one write, so a failed check publishes nothing. The inputs
+are themselves stored tables, so the check and the write see the same rows.
+A run stopped between tables resumes by adding only the missing rows.
+Protected tables refuse a full rebuild.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,10 +90,9 @@ class TableStore:
         """Append the candidates whose key is not stored yet; their keys must be unique and non-NULL."""
         existing = self.read(name)
         new = candidates if existing is None else candidates.join(existing.select(*key), list(key), "left_anti")
-        staged = self._stage(name, new)
-        stats = self._check(name, staged, key)
+        stats = self._check(name, new, key)
         if stats["rows"] or existing is None:
-            staged.write.mode("append").parquet(self.path(name))
+            new.write.mode("append").parquet(self.path(name))
         return AppendResult(name, stats["rows"])
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -104,11 +103,6 @@ class TableStore:
         """Rebuild an incremental table from scratch, unless it is protected."""
         return self.replace(name, candidates, key, full_refresh=True)
 
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
     def _check(self, name: str, staged: DataFrame, key: Sequence[str]) -> dict[str, int]:
         stats = key_violations(staged, key)
         if stats["not_null"] or stats["unique"]:

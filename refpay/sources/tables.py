@@ -87,6 +87,10 @@ class Sources:
     products: DataFrame
     point_rules: DataFrame
     credit_tiers: DataFrame
+    # Derived tables prepared once for several runs (see plans.daily.prepare_runs):
+    # attributed orders with their load time, and enriched subscription versions.
+    attributed: DataFrame | None = None
+    versions: DataFrame | None = None
 
     def with_(self, **changes: DataFrame) -> "Sources":
         return replace(self, **changes)
