@@ -282,3 +282,29 @@ def backfill(
 def output_key_checks(store: TableStore) -> DataFrame:
     """Key checks of the four keyed outputs as stored."""
     return check_output_keys({name: store.read(name) for name, _ in KEYED_OUTPUTS})
+
+
+@dataclass
+class PipelineReport:
+    run: RunReport
+    delivered: int
+
+
+def run_pipeline(
+    sources: Sources,
+    store: TableStore,
+    run_ts: _dt.datetime,
+    transport,
+    config: RunConfig = RunConfig(),
+    batch_size: int | None = None,
+) -> PipelineReport:
+    """The whole daily job: build and check every table, then deliver pending payouts.
+
+    Delivery runs only after a run that passed its key checks; a failed check
+    raises before the ledger, so nothing is sent from a broken table.
+    """
+    from refpay.operators.payouts import BATCH_AFFILIATES, deliver
+
+    report = run_daily(sources, store, run_ts, config)
+    delivered = deliver(store, transport, run_ts, batch_size or BATCH_AFFILIATES)
+    return PipelineReport(report, delivered)

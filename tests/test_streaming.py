@@ -68,3 +68,26 @@ def test_dedup_and_hourly_counts(spark, tmp_path):
     hourly = upsert_stream(funnel_hourly_updates(stream_of(spark, str(feed))), str(tmp_path / "hourly"), ["funnel_id", "hour"])
     want = orders.dropDuplicates(["id"]).groupBy("funnel_id", F.date_trunc("hour", "dt").alias("hour")).count()
     assert normalize(hourly.collect()) == normalize(want.collect())
+
+
+def test_late_orders_and_run_health_match_batch(spark, tmp_path):
+    from refpay.operators.telemetry import node_counts
+    from refpay.streaming.orders import late_order_updates, run_health_updates
+
+    orders, folders = split_into_files(spark, tmp_path, parts=3)
+    feed = tmp_path / "feed"
+    os.makedirs(feed)
+    for i, folder in enumerate(folders):
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), feed / f"{i}-{f}")
+    late = upsert_stream(late_order_updates(stream_of(spark, str(feed))), str(tmp_path / "late"), ["day"])
+    assert normalize(late.collect()) == normalize(late_order_updates(orders).collect())
+
+    nodes = read_source(spark, data_dir("sf0.001"), "run_nodes")
+    node_dir = str(tmp_path / "nodes")
+    nodes.repartition(3).write.parquet(node_dir)
+    ddl = "run_id bigint, position bigint, node_name string, status string, message string, bytes_billed bigint"
+    stream = spark.readStream.schema(ddl).option("maxFilesPerTrigger", 1).parquet(node_dir)
+    health = upsert_stream(run_health_updates(stream), str(tmp_path / "health"), ["run_id"])
+    assert normalize(health.collect()) == normalize(node_counts(nodes).collect())
