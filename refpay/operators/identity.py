@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from refpay.functions.payload import payload_subscription_id
 from refpay.functions.text import non_empty, normalize_email
+from refpay.session import checkpoint_root
 
 MAX_ROUNDS = 100
 
@@ -46,6 +47,7 @@ def identity_vertices(orders: DataFrame, customers: DataFrame, history: DataFram
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(v, label) with label = the smallest vertex id in v's component."""
+    checkpoint_root(vertices.sparkSession)
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = edges.join(labels, edges["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refpay.functions.time import utc_instant
+from refpay.session import checkpoint_root
 
 CREDIT_SCALE = 100
 BATCH_AFFILIATES = 500
@@ -72,6 +73,7 @@ def dense_rank(df: DataFrame, col: str) -> DataFrame:
     ranks locally and adds the sizes of the partitions before it, a table with
     one row per partition.
     """
+    checkpoint_root(df.sparkSession)
     values = df.select(col).distinct().repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = values.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     sizes = values.groupBy("_part").agg(F.count("*").alias("_n"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refpay.functions.keys import surrogate_key
@@ -121,17 +121,20 @@ def subscription_current_state(history: DataFrame, as_of: _dt.datetime = DEFAULT
 
 
 def tied_latest_items(items: DataFrame) -> DataFrame:
-    """Subscriptions whose latest plan lines tie on creation time."""
-    w = Window.partitionBy("subscription_id")
-    latest = items.withColumn("_max", F.max("created").over(w)).where(F.col("created") == F.col("_max"))
-    return (
-        latest.groupBy("subscription_id")
-        .agg(
-            F.count("*").alias("tied"),
-            F.count_distinct("plan_id").alias("plans"),
-            F.max("plan_id").alias("chosen_plan"),
-        )
-        .where(F.col("tied") >= 2)
+    """Subscriptions whose latest plan lines tie on creation time.
+
+    Items are first counted per (subscription, created), then the latest
+    creation time per subscription is kept: two partial aggregations, so a
+    subscription with very many items never gathers them in one task.
+    """
+    per_time = items.groupBy("subscription_id", "created").agg(
+        F.count("*").alias("tied"),
+        F.count_distinct("plan_id").alias("plans"),
+        F.max("plan_id").alias("chosen_plan"),
+    )
+    latest = per_time.groupBy("subscription_id").agg(F.max(F.struct("created", "tied", "plans", "chosen_plan")).alias("l"))
+    return latest.where(F.col("l.tied") >= 2).select(
+        "subscription_id", F.col("l.tied").alias("tied"), F.col("l.plans").alias("plans"), F.col("l.chosen_plan").alias("chosen_plan")
     )
 
 
