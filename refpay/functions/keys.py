@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # with warehouses that build them that way.
 NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 
-# Timestamps enter keys in one fixed text form.
-TIMESTAMP_KEY_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def surrogate_key(*parts: Column, null_marker: str = NULL_MARKER) -> Column:
     """MD5 hex digest of the parts as text joined by '-', NULL parts as a marker.
@@ -24,7 +21,3 @@ def surrogate_key(*parts: Column, null_marker: str = NULL_MARKER) -> Column:
     texts = [F.coalesce(p.cast("string"), F.lit(null_marker)) for p in parts]
     return F.md5(F.concat_ws("-", *texts))
 
-
-def timestamp_text(c: Column) -> Column:
-    """Timestamp as key text, independent of the session's default format."""
-    return F.date_format(c, TIMESTAMP_KEY_FORMAT)

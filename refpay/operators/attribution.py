@@ -27,18 +27,6 @@ from refpay.operators.relational import with_computed
 REWARDED_FUNNEL = "4417"
 LOCAL_TO_UTC_HOURS = 7
 
-TRIAL_COLUMNS = [
-    "id_tracking_order",
-    "email",
-    "email_orig",
-    "dt",
-    "uq_email_created",
-    "subscription_id",
-    "referrer_id",
-    "json",
-]
-
-
 def funnel_orders(orders: DataFrame, funnel_id: str | int = REWARDED_FUNNEL) -> DataFrame:
     """Orders of one checkout funnel, compared as exact text.
 

@@ -67,19 +67,6 @@ def validate_rules(point_rules: DataFrame, credit_tiers: DataFrame) -> tuple[Dat
     return point_rules.select("sub_category", "points"), credit_tiers.select("level", "points", "credits")
 
 
-def validate_point_rules(point_rules: DataFrame) -> DataFrame:
-    """Point rules with unique, non-NULL categories and non-NULL points."""
-    _check_stats(_point_rule_stats(point_rules).collect())
-    return point_rules.select("sub_category", "points")
-
-
-def validate_credit_tiers(credit_tiers: DataFrame) -> DataFrame:
-    """Credit tiers with unique levels, no NULLs and points rising with level."""
-    _check_stats(_tier_stats(credit_tiers).collect())
-    _check_rising(credit_tiers)
-    return credit_tiers.select("level", "points", "credits")
-
-
 def load_reward_rules(point_rules: DataFrame, credit_tiers: DataFrame) -> DataFrame:
     """Both rule tables in one typed listing, after validation.
 

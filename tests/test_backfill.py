@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from builders import sources, ts
+from builders import sources
 from refpay.plans.daily import backfill, run_daily, visible_as_of
 from refpay.plans.store import TableStore
 from test_ledger import PRODUCTS, good_trial
