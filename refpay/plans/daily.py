@@ -146,7 +146,10 @@ def run_daily(
     """
     spark = store.spark
     report = RunReport(run_ts)
-    point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
+    if sources.rules_checked:
+        point_rules, tiers = sources.point_rules, sources.credit_tiers
+    else:
+        point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
 
     trials = store.replace("trials", build_trials(sources, config), REPLACED_KEYS["trials"])
     report.trials = store.last_rows
@@ -231,10 +234,15 @@ def prepare_runs(sources: Sources, store: TableStore, config: RunConfig = RunCon
 
     Order payloads are parsed once into attributed orders that keep their load
     time, so each run only filters them; subscription versions are built once,
-    as every run sees the whole billing tables.
+    as every run sees the whole billing tables; the rule tables are validated
+    once.
     """
+    point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
     attributed = attributed_orders(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract, keep=["loaded_at"])
     return sources.with_(
+        point_rules=point_rules,
+        credit_tiers=tiers,
+        rules_checked=True,
         attributed=store.replace("prepared_attributed_orders", attributed),
         versions=prepare_versions(sources, store, config),
     )

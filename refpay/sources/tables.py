@@ -91,8 +91,13 @@ class Sources:
     # attributed orders with their load time, and enriched subscription versions.
     attributed: DataFrame | None = None
     versions: DataFrame | None = None
+    # True once the rule tables above have passed validation.
+    rules_checked: bool = False
 
-    def with_(self, **changes: DataFrame) -> "Sources":
+    def with_(self, **changes) -> "Sources":
+        """A copy with some tables swapped; new rule tables must be validated again."""
+        if ("point_rules" in changes or "credit_tiers" in changes) and "rules_checked" not in changes:
+            changes["rules_checked"] = False
         return replace(self, **changes)
 
 
