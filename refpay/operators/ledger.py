@@ -92,3 +92,15 @@ def ledger_deltas(
             run_time(run_ts),
         )
     return rows.where((F.col("credits") > 0) | (F.col("points") > 0))
+
+
+def ledger_run_totals(ledger: DataFrame) -> DataFrame:
+    """Per run: affiliates with a ledger row, summed credit and point deltas (NULL as 0).
+
+    The payout liability each daily run added, for finance reconciliation.
+    """
+    return ledger.groupBy("row_load_date_time").agg(
+        F.count_distinct("referrer_id").alias("affiliates"),
+        F.coalesce(F.sum("credits"), F.lit(0)).cast("long").alias("credits"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast("long").alias("points"),
+    )

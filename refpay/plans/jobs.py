@@ -513,3 +513,8 @@ def merge_subscription_changes(spark: SparkSession, folder: str) -> DataFrame:
         batch = history.where(year == F.lit(y))
         state = store.replace(f"subscription_state/year={y}", subs.merge_subscription_changes(state, batch), ["id"])
     return subs.state_view(state)
+
+
+def ledger_run_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Payout liability added by each of two consecutive daily runs."""
+    return led.ledger_run_totals(two_day_replay(spark, folder).read("ledger"))
