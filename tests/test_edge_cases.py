@@ -182,3 +182,19 @@ def test_rule_tables_are_validated(spark):
         load_reward_rules(falling.point_rules, falling.credit_tiers)
     big = sources(spark, credit_tiers=[{"level": 1, "points": 1, "credits": 999999999999}])
     assert load_reward_rules(big.point_rules, big.credit_tiers).where(F.col("amount") == 999999999999).count() == 1
+
+
+def test_attribution_by_key_and_unfiltered_products(spark):
+    inner = json.dumps({"x": "y", "affiliate_id": "A2"})
+    rows = base(orders=[order(1, BUYER, "2024-03-15 10:00:00", payload(inner))])
+    src = sources(spark, **rows)
+    assert only(attribute_trials(src.orders)).referrer_id == "y"
+    assert only(attribute_trials(src.orders, extract="key")).referrer_id == "A2"
+
+    promo = base()["items"][0] | {"plan_id": "plan_promo"}
+    src = sources(spark, **base(items=[promo]))
+    trials = attribute_trials(src.orders)
+    strict = enrich_subscriptions(src.history, src.items, src.customers, src.products)
+    loose = enrich_subscriptions(src.history, src.items, src.customers, src.products, product_type=None)
+    assert only(qualify_trials(trials, strict, src.invoices)).rejection_reason == "no_matching_subscription"
+    assert only(qualify_trials(trials, loose, src.invoices)).rejection_reason is None
