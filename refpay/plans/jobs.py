@@ -399,56 +399,69 @@ def validate_tracking_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejection_reasons_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials per month and outcome (good or the failed rule), with each outcome's share of the month."""
     return rep.rejection_reasons_by_month(_status(_sources(spark, folder)))
 
 
 def referrer_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per affiliate: trials, good referrals, rejections by reason and conversion rate."""
     return rep.referrer_conversion(_status(_sources(spark, folder)))
 
 
 def funnel_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, distinct buyers and affiliate-tagged orders per funnel and local day."""
     return rep.funnel_daily_orders(read_source(spark, folder, "tracking_orders"))
 
 
 def attribution_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whose attributed orders name several affiliates, with first- and last-touch winners."""
     return attr.attribution_conflicts(read_source(spark, folder, "tracking_orders"))
 
 
 def days_to_first_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from trial to first qualifying payment of good referrals, per trial month."""
     return rep.days_to_first_payment(_status(_sources(spark, folder)))
 
 
 def trial_customer_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trial month, how many trials find their buyer among billing customers."""
     src = _sources(spark, folder)
     return rep.trial_customer_match_rate(_trials(src), src.customers)
 
 
 def referrer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliate codes that differ only by case or surrounding spaces."""
     return rep.referrer_id_variants(attr.extract_referrers(read_source(spark, folder, "tracking_orders")))
 
 
 def referred_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid invoice revenue of each affiliate's good referrals, per currency."""
     src = _sources(spark, folder)
     return rep.referred_revenue(_status(src), src.invoices)
 
 
 def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing emails held by several customer records."""
     return rep.shared_email_customers(read_source(spark, folder, "billing_customer"))
 
 
 def replicated_order_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids delivered more than once, and whether the copies agree."""
     return rep.replicated_order_copies(read_source(spark, folder, "tracking_orders"))
 
 
 def attribution_drop_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why rewarded-funnel orders carry no usable affiliate, by month and cause."""
     return rep.attribution_drop_causes(read_source(spark, folder, "tracking_orders"))
 
 
 def invoice_collection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscription's invoices by outcome, paid total and first qualifying due date."""
     return rep.invoice_collection_summary(read_source(spark, folder, "invoice"))
 
 
 def referrer_order_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliates with bursts of attributed orders inside one hour."""
     return rep.referrer_order_bursts(read_source(spark, folder, "tracking_orders"))
 
 
@@ -456,22 +469,27 @@ def referrer_order_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary per build run: node counts by status class, time, billed GB, error and warning lists."""
     return tel.summarize_runs(*load_telemetry(spark, folder))
 
 
 def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The chat notification or scheduler error each build run causes."""
     return tel.run_alerts(*load_telemetry(spark, folder))
 
 
 def billed_gigabytes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse usage per day of build runs, in billed gigabytes."""
     return tel.billed_gigabytes_by_day(*load_telemetry(spark, folder))
 
 
 def build_duration_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Build durations, failures and runs over the time limit per month."""
     return tel.build_duration_trend(read_source(spark, folder, "build_runs"))
 
 
 def node_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per build node: how often it fails, warns or is skipped."""
     return tel.node_failure_rates(read_source(spark, folder, "run_nodes"))
 
 
@@ -486,14 +504,17 @@ def buyer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per local day in the rewarded funnel."""
     return approx.approx_daily_buyers(read_source(spark, folder, "tracking_orders"))
 
 
 def approx_subtotal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile subtotals per invoice status."""
     return approx.approx_subtotal_quantiles(read_source(spark, folder, "invoice"))
 
 
 def approx_referrer_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers each affiliate touched across all funnels."""
     return approx.approx_referrer_reach(read_source(spark, folder, "tracking_orders"))
 
 
