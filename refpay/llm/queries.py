@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refpay.llm import bpe, fingerprints, language, mixing, sharding, toxicity, vector_search
+from refpay.llm import bpe, fingerprints, language, mixing, near_duplicates, sharding, toxicity, vector_search
 
 SHARDS = [f"shard-{n:02d}" for n in range(64)]
 
@@ -64,3 +64,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document on one of 64 output shards by its id."""
     return sharding.place(_table(spark, folder, "documents").select("doc_id"), F.col("doc_id"), SHARDS)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their word pairs and keep the first of each group."""
+    return near_duplicates.find_groups(_table(spark, folder, "documents"), words=2, percent=80)
