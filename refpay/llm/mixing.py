@@ -132,3 +132,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = MIX_
     picked = sized.join(quota, ["rank", "size", "part"], "left").withColumn("_place", place)
     copies = F.when(F.col("size") > 0, F.col("passes") + F.when(F.col("_place") <= F.col("quota"), 1).otherwise(0)).otherwise(0)
     return picked.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """The documents of the mix: each row as often as ``mix`` takes it, with its columns as they are.
+
+    Rows that repeat a doc_id, or have none, all follow the most copies that any
+    of them gets.
+    """
+    copies = mix(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0").withColumnRenamed("doc_id", "_id")
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refpay.llm import bpe, fingerprints, language, mixing, near_duplicates, sharding, toxicity, vector_search
+from refpay.llm import bpe, fingerprints, language, mixing, near_duplicates, ngram_model, sharding, suffix_dedup, toxicity, vector_search
 
 SHARDS = [f"shard-{n:02d}" for n in range(64)]
 
@@ -69,3 +69,17 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share four fifths of their word pairs and keep the first of each group."""
     return near_duplicates.find_groups(_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a trigram model of nine tenths of the documents, beside plain word frequencies."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram_model.train(docs.where(_fold(10) != 0))
+    scored = ngram_model.score(docs, model).withColumns({"held_out": _fold(10) == 0, "train_tokens": F.lit(model.tokens).cast("long")})
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Take every string of 400 bytes that occurs more than once out of the documents."""
+    cut = suffix_dedup.cut_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
