@@ -8,7 +8,7 @@ agreement, estimates a pair's similarity from 32 bytes. Pairs that pass the
 estimate are confirmed on their full sets.
 
 Large groups of copies never cause all their pairs to be compared. Equal sets are
-one class. Within a band's group, classes are first compared with single members
+one class. Within a band's group, classes are first compared with a central member
 of it, and only classes that are then still apart are compared with all others.
 """
 
@@ -145,37 +145,49 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     first = F.min(F.struct("doc_id", "n_shingles", "bands", "bits"))
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(first.alias("_r")).select("digest", F.col("_r.doc_id").alias("id"), "_r.n_shingles", "_r.bands", "_r.bits"), "classes")
 
+    # A band's pivot is the member that shares most bands with others: of a text and its edited copies, the text.
     members = classes.select("id", F.explode("bands").alias("band"))
-    chosen = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("band", "id"), "id")).alias("_p")).where("n > 1")
-    members = stored(members.join(chosen.select("band", F.col("_p.id").alias("pivot")), "band"), "members")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "band"), "bands")
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    pivots = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", -F.col("id")))["col2"].alias("_minus"))
+    members = stored(members.join(pivots, "band").select("band", "id", (-F.col("_minus")).alias("pivot")), "members")
 
     bits = classes.select("id", F.struct("n_shingles", "bits").alias("_s"))
 
-    def hopeful(pairs: DataFrame) -> DataFrame:
-        """Add the estimate to pairs (a, b) and drop those that cannot reach the wanted similarity."""
-        pairs = pairs.join(bits.select(F.col("id").alias("a"), F.col("_s").alias("_a")), "a").join(bits.select(F.col("id").alias("b"), F.col("_s").alias("_b")), "b")
-        sizes = 100 * F.least("_a.n_shingles", "_b.n_shingles") >= percent * F.greatest("_a.n_shingles", "_b.n_shingles")
-        pairs = pairs.where(sizes).withColumn("near", likeness(F.col("_a.bits"), F.col("_b.bits"))).drop("_a", "_b")
-        return pairs.where(F.col("near") >= percent / 100 - MARGIN)
+    def close(a: Column, b: Column) -> Column:
+        """Whether two classes can reach the wanted similarity, by their sizes and by the estimate."""
+        sizes = 100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"])
+        return sizes & (likeness(a["bits"], b["bits"]) >= percent / 100 - MARGIN)
 
     best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-    tries = hopeful(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct())
-    tries = stored(tries.withColumn("_n", best).where(F.col("_n") <= FIRST_TRIES).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tries")
-
     wanted = members.select("id").distinct()
     sets = stored(_sets(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id"), words), "sets")
-    links = stored(_confirm(tries, sets, percent), "links")
+
+    def best_tries(pairs: DataFrame) -> DataFrame:
+        """Of the pairs (a, b), each a's most promising ones, with the smaller id first."""
+        pairs = pairs.distinct().join(bits.select(F.col("id").alias("a"), F.col("_s").alias("_a")), "a").join(bits.select(F.col("id").alias("b"), F.col("_s").alias("_b")), "b")
+        pairs = pairs.where(close(F.col("_a"), F.col("_b"))).withColumn("near", likeness(F.col("_a.bits"), F.col("_b.bits")))
+        return stored(pairs.withColumn("_n", best).where(F.col("_n") <= FIRST_TRIES).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tries")
+
+    def still_apart(labels: DataFrame) -> DataFrame:
+        """Members of bands that span several groups: band, id, label, and the label of the band's largest group."""
+        placed = members.join(labels, members["id"] == labels["v"], "left").select("band", "id", F.coalesce("label", "id").alias("label"))
+        groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
+        largest = groups.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label"))["label"].alias("main")).where("groups > 1")
+        return stored(placed.join(largest.select("band", "main"), "band"), "apart")
+
+    tried = best_tries(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    links = stored(_confirm(tried, sets, percent), "links")
     labels = connected_components(links)
 
-    # What is still apart within a band: every class outside the largest group meets all that are not in its own.
-    placed = members.join(labels, members["id"] == labels["v"], "left").select("band", "id", F.coalesce("label", "id").alias("label"))
-    groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
-    largest = groups.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label"))["label"].alias("main")).where("groups > 1")
-    apart = stored(placed.join(largest.select("band", "main"), "band"), "apart")
-    left = apart.where("label != main").select("band", F.col("id").alias("_x"), F.col("label").alias("_lx"))
-    rest = left.join(apart.select("band", F.col("id").alias("_y"), F.col("label").alias("_ly")), "band").where("_lx != _ly")
-    rest = rest.select(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")).distinct().join(tries, ["a", "b"], "left_anti")
-    more = stored(_confirm(hopeful(rest).select("a", "b"), sets, percent), "more-links")
+    # What is still apart within a band now meets all that are not in its own group.
+    apart = still_apart(labels).join(bits, "id")
+    left = apart.where("label != main").select("band", F.col("id").alias("_x"), F.col("label").alias("_lx"), F.col("_s").alias("_a"))
+    right = apart.select("band", F.col("id").alias("_y"), F.col("label").alias("_ly"), F.col("_s").alias("_b"))
+    rest = left.join(right, (left["band"] == right["band"]) & (F.col("_lx") != F.col("_ly")) & close(F.col("_a"), F.col("_b")))
+    rest = rest.select(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    more = stored(_confirm(rest, sets, percent), "links-last")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
