@@ -32,14 +32,39 @@ LENGTH = 400
 #: Of a string's first positions, the one with the least name is its anchor.
 NEAR = 128
 
-_A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+#: Positions named at once; the arrays then stay in a core's own cache.
+BLOCK = 1 << 15
+
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_BYTES = np.random.default_rng(400).integers(0, 2**64 - 1, 256, np.uint64)
 
 
 def _of_three(names: np.ndarray, step: int) -> np.ndarray:
     """Names of three times the length, from the names at i, i + step and i + 2 * step."""
-    end = max(0, len(names) - 2 * step)
-    joined = names[:end] * _A + names[step : step + end] * _B + names[2 * step : 2 * step + end] * _C
-    return joined ^ (joined >> np.uint64(29))
+    joined = names[: -2 * step] * _A
+    joined += names[step:-step]
+    joined *= _B
+    joined += names[2 * step :]
+    return joined
+
+
+def _names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each 400-byte string in ``data``: its name, its anchor's distance from its begin, and the anchor's core."""
+    names, length = _BYTES[data], 1
+    while length < 243:
+        names, length = _of_three(names, length), length * 3
+        if length == 27:
+            # Place in the lower bits: of equal names the first one is least.
+            least = (names ^ names >> np.uint64(29)) * _A
+            least &= ~np.uint64((1 << 20) - 1)
+            least |= np.arange(len(least), dtype=np.uint64)
+    for step in (1, 2, 4, 8, 16, 32, 64):
+        least = np.minimum(least[:-step], least[step:])
+    count = len(data) - LENGTH + 1
+    anchor = (least[:count] & np.uint64((1 << 20) - 1)).astype(np.int64)
+    whole = names[:count] * _A
+    whole += names[LENGTH - 243 :]
+    return mix64(whole), anchor - np.arange(count), names[anchor]
 
 
 @dataclass
@@ -63,20 +88,16 @@ class Strings:
             none = np.zeros(0, np.int64)
             return cls(none, none.view(np.uint64), none, none.view(np.uint64), none.view(np.uint64))
         begin = np.arange(counts.sum()) + np.repeat(offsets[:-1] - np.cumsum(counts) + counts, counts)
-        names, length = (data.astype(np.uint64) + np.uint64(1)) * _C, 1
-        while length < 243:
-            names, length = _of_three(names, length), length * 3
-            if length == 27:
-                # Place in the lower bits: of equal names the first one is least.
-                least = mix64(names) >> np.uint64(30) << np.uint64(30) | np.arange(len(names), dtype=np.uint64)
-        for step in (1, 2, 4, 8, 16, 32, 64):
-            least = np.minimum(least[:-step], least[step:])
-        anchor = (least[begin] & np.uint64((1 << 30) - 1)).astype(np.int64)
-        whole = mix64(names[begin] * _A + names[begin + LENGTH - 243] * _B)
-        first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(begin) != 1)))
+        count = len(data) - LENGTH + 1
+        names, ahead, cores = np.empty(count, np.uint64), np.empty(count, np.int64), np.empty(count, np.uint64)
+        for k in range(0, count, BLOCK):
+            some = slice(k, min(k + BLOCK, count))
+            names[some], ahead[some], cores[some] = _names(data[k : some.stop + LENGTH - 1])
+        names, ahead, cores = names[begin], ahead[begin], cores[begin]
+        first = np.flatnonzero(np.append(True, (ahead[1:] != ahead[:-1] - 1) | (np.diff(begin) != 1)))
         last = np.append(first[1:], len(begin)) - 1
-        place = (anchor[first] - begin[first]).astype(np.uint64) << np.uint64(8) | (last - first).astype(np.uint64)
-        return cls(begin, whole, first, mix64(names[anchor[first]]), mix64(whole[first] * _A + whole[last] * _B + place))
+        place = ahead[first].astype(np.uint64) << np.uint64(8) | (last - first).astype(np.uint64)
+        return cls(begin, names, first, mix64(cores[first]), mix64(names[first] * _A + names[last] * _B + place))
 
 
 @dataclass(frozen=True)
