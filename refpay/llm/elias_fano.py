@@ -28,10 +28,13 @@ def _pack(values: np.ndarray, bits: int) -> np.ndarray:
     return words
 
 
-def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Position of the set bit that has ``rank`` set bits before it; ``before`` counts them up to each word."""
-    at = np.searchsorted(before, rank, "right") - 1
-    word, left, position = words[at], rank - before[at], at * 64
+def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray, flip: int = 0) -> np.ndarray:
+    """Position of the set bit that has ``rank`` set bits before it; ``before`` counts them up to each word.
+
+    With all bits of ``flip`` set, that of the clear bit, with clear bits counted.
+    """
+    at = np.searchsorted(before, rank.astype(before.dtype), "right") - 1
+    word, left, position = words[at] ^ np.uint64(flip), rank - before[at], at * 64
     for width in (32, 16, 8, 4, 2, 1):
         lower = word & np.uint64((1 << width) - 1)
         count = np.bitwise_count(lower).astype(np.int64)
@@ -49,6 +52,7 @@ class EliasFano:
     low: np.ndarray
     high: np.ndarray
     ones: np.ndarray
+    zeros: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray, bits: int) -> EliasFano:
@@ -59,8 +63,9 @@ class EliasFano:
         flags = np.zeros((len(values) + (1 << (bits - low_bits)) + 64) // 64 * 64, np.uint8)
         flags[upper + np.arange(len(values))] = 1
         high = np.packbits(flags, bitorder="little").view(np.uint64)
-        ones = np.cumsum(np.append(0, np.bitwise_count(high)[:-1]), dtype=np.int64).astype(np.uint32)
-        return cls(len(values), low_bits, _pack(values, low_bits), high, ones)
+        ones = np.cumsum(np.append(0, np.bitwise_count(high)[:-1]), dtype=np.int64)
+        zeros = np.arange(len(high)) * 64 - ones
+        return cls(len(values), low_bits, _pack(values, low_bits), high, ones.astype(np.uint32), zeros.astype(np.uint32))
 
     def _lower(self, index: np.ndarray) -> np.ndarray:
         if not self.low_bits:
@@ -82,9 +87,9 @@ class EliasFano:
             return np.full(len(values), -1)
         upper = (values >> np.uint64(self.low_bits)).astype(np.int64)
         wanted = values & np.uint64((1 << self.low_bits) - 1)
-        zeros, empty = np.arange(len(self.high)) * 64 - self.ones, ~self.high
-        end = _select(empty, zeros, upper) - upper
-        at = np.where(upper > 0, _select(empty, zeros, np.maximum(upper - 1, 0)) - upper + 1, 0)
+        clear = 2**64 - 1
+        end = _select(self.high, self.zeros, upper, clear) - upper
+        at = np.where(upper > 0, _select(self.high, self.zeros, np.maximum(upper - 1, 0), clear) - upper + 1, 0)
         found, open_ = np.full(len(values), -1), np.flatnonzero(at < end)
         while len(open_):
             here = self._lower(at[open_])

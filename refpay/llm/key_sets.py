@@ -25,7 +25,7 @@ from refpay.llm.text import slices
 from refpay.session import scratch_store_path
 
 #: Keys that a task counts before it passes the counts on.
-COUNT_AT_ONCE = 3_000_000
+COUNT_AT_ONCE = 1_500_000
 
 #: From the bytes and offsets of some texts to the keys to count, one array per kind of key.
 KeysOf = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
@@ -90,6 +90,11 @@ def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first)
 
 
+def ranges_for(docs: DataFrame, partitions: int) -> int:
+    """Key ranges in proportion to the shuffle's partitions, one for so many: fewer files make longer runs of lookups."""
+    return max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // partitions)
+
+
 def shared_folder(docs: DataFrame, label: str) -> str:
     """The address of a new folder under the session's shared one."""
     path = scratch_store_path(docs.sparkSession, label)
@@ -117,11 +122,11 @@ def load(address: str) -> dict[str, np.ndarray]:
 
 
 def as_parts(name: str, values: EliasFano) -> dict[str, np.ndarray]:
-    return {f"{name}.shape": np.array([values.size, values.low_bits]), f"{name}.low": values.low, f"{name}.high": values.high, f"{name}.ones": values.ones}
+    return {f"{name}.shape": np.array([values.size, values.low_bits]), f"{name}.low": values.low, f"{name}.high": values.high, f"{name}.ones": values.ones, f"{name}.zeros": values.zeros}
 
 
 def sequence(name: str, parts: dict[str, np.ndarray]) -> EliasFano:
-    return EliasFano(*map(int, parts[f"{name}.shape"]), parts[f"{name}.low"], parts[f"{name}.high"], parts[f"{name}.ones"])
+    return EliasFano(*map(int, parts[f"{name}.shape"]), parts[f"{name}.low"], parts[f"{name}.high"], parts[f"{name}.ones"], parts[f"{name}.zeros"])
 
 
 @dataclass(frozen=True)
@@ -143,7 +148,7 @@ class KeySet:
 
 def frequent_keys(docs: DataFrame, keys_of: KeysOf, least: int = 2) -> list[KeySet]:
     """The keys that occur at least ``least`` times in all texts together, one set per kind that ``keys_of`` gives."""
-    ranges, folder = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shared_folder(docs, "keys")
+    ranges, folder = ranges_for(docs, 4), shared_folder(docs, "keys")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         kind, part = int(rows["kind"].iloc[0]), int(rows["range"].iloc[0])

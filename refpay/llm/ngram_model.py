@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from refpay.llm.elias_fano import EliasFano
-from refpay.llm.key_sets import as_parts, by_range, count_keys, load, merged, save, sequence, shared_folder
+from refpay.llm.key_sets import as_parts, by_range, count_keys, load, merged, ranges_for, save, sequence, shared_folder
 from refpay.llm.text import mix64, slices, word_hashes
 
 ORDER = 3
@@ -144,8 +144,7 @@ class NgramModel:
 
 def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the n-grams of every ``text`` and write the model under the session's shared folder. Null texts are empty."""
-    spark = docs.sparkSession
-    folder, ranges = shared_folder(docs, "ngrams"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, ranges = shared_folder(docs, "ngrams"), ranges_for(docs, 1)
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         length, part = int(rows["kind"].iloc[0]), int(rows["range"].iloc[0])
