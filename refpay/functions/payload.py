@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from refpay.functions.text import non_empty
 
-AFFILIATE_PATH = "$.purchase.contact.cart_affiliate_id"
+AFFILIATE_PATH = "$.v.purchase.contact.cart_affiliate_id"
 SUBSCRIPTION_PATH = "$.purchase.subscription_id"
-PURCHASE_PATH = "$.purchase"
+PURCHASE_PATH = "$.v.purchase"
 AFFILIATE_MARK = "affiliate_id"
 
 
+def _wrapped(text: Column) -> Column:
+    """The text as the only member of an object, so that reading a path fails unless all of it is one JSON value."""
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+
 def is_valid_json(text: Column) -> Column:
-    """True when the text parses as JSON, False when not, NULL for NULL."""
-    return F.when(text.isNotNull(), F.try_parse_json(text).isNotNull())
+    """True when the text is one JSON value, False when not, NULL for NULL; repeated keys are allowed."""
+    return F.when(text.isNotNull(), F.get_json_object(_wrapped(text), "$.v").isNotNull() | (F.trim(text) == "null"))
 
 
 def affiliate_text(payload: Column) -> Column:
@@ -29,7 +34,7 @@ def affiliate_text(payload: Column) -> Column:
 
     NULL when the payload is not valid JSON, the field is missing or JSON null.
     """
-    return F.when(is_valid_json(payload), F.get_json_object(payload, AFFILIATE_PATH))
+    return F.get_json_object(_wrapped(payload), AFFILIATE_PATH)
 
 
 def mentions_affiliate(raw: Column) -> Column:
@@ -68,5 +73,4 @@ def payload_subscription_id(payload: Column) -> Column:
 
 def has_purchase_object(payload: Column) -> Column:
     """True when the payload's ``purchase`` member is a JSON object."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), PURCHASE_PATH, "variant"))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.get_json_object(_wrapped(payload), PURCHASE_PATH).startswith("{"), F.lit(False))

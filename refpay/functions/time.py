@@ -36,8 +36,10 @@ def utc_month_start(ts: Column) -> Column:
 def round_half_up_tenths(numerator: Column, per_unit: int) -> Column:
     """``numerator / per_unit`` rounded to one decimal, halves upward, exact for longs."""
     tenth = per_unit // 10
-    shifted = (numerator.cast("decimal(38,0)") + F.lit(tenth // 2)) / F.lit(tenth).cast("decimal(38,0)")
-    return F.floor(shifted).cast("double") / F.lit(10.0)
+    shifted = numerator.cast("decimal(38,0)") + F.lit(tenth // 2)
+    # Whole tenths are divided without a remainder, so no digit is rounded on the way.
+    whole = shifted - F.pmod(shifted, F.lit(tenth).cast("decimal(38,0)"))
+    return (whole / F.lit(tenth).cast("decimal(38,0)")).cast("double") / F.lit(10.0)
 
 
 def ntz_literal(value: _dt.datetime | str) -> Column:
@@ -54,3 +56,9 @@ def utc_instant(value: _dt.datetime) -> Column:
 def local_micros(local: Column) -> Column:
     """Microseconds of a local (zone-less) time since 1970-01-01 00:00, with no zone rules applied."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), local)
+
+
+def local_hour(local: Column) -> Column:
+    """The full hour of a local (zone-less) time, with no zone rules applied."""
+    hours = F.floor(local_micros(local) / F.lit(3_600_000_000)).cast("int")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours)

@@ -1,12 +1,7 @@
 """Buyer identity: connect customer records, emails and orders that belong to one person.
 
-Connected components by min-label propagation: every vertex starts with its
-own id as label and repeatedly takes the smallest label among itself and its
-neighbours until nothing changes. Each round is a join of edges with labels
-and a grouped min (partially aggregated, so a hub such as a shared checkout
-email costs one row per partition); labels are checkpointed every round to
-cut lineage. The number of rounds grows with the longest path in the graph,
-not with its size.
+People are found as connected components of that graph, whatever the length of
+the chain that links two records.
 """
 
 from __future__ import annotations
@@ -16,25 +11,23 @@ from pyspark.sql import functions as F
 
 from refpay.functions.payload import payload_subscription_id
 from refpay.functions.text import non_empty, normalize_email
+from refpay.operators.components import connected_components
 from refpay.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def identity_edges(orders: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) between typed vertex ids 'c:<customer>', 'e:<email>', 'o:<order>'."""
     cust_email = customers.select(
         F.concat(F.lit("c:"), "id").alias("src"), non_empty(normalize_email(F.col("email"))).alias("_e")
     ).where(F.col("_e").isNotNull()).select("src", F.concat(F.lit("e:"), "_e").alias("dst"))
-    deduped = orders.dropDuplicates(["id"])
-    order_email = deduped.select(
+    order_email = orders.select(
         F.concat(F.lit("o:"), F.col("id").cast("string")).alias("src"), non_empty(normalize_email(F.col("email"))).alias("_e")
     ).where(F.col("_e").isNotNull()).select("src", F.concat(F.lit("e:"), "_e").alias("dst"))
-    order_sub = deduped.select(F.concat(F.lit("o:"), F.col("id").cast("string")).alias("src"), payload_subscription_id(F.col("json")).alias("_s"))
+    order_sub = orders.select(F.concat(F.lit("o:"), F.col("id").cast("string")).alias("src"), payload_subscription_id(F.col("json")).alias("_s"))
     subs = history.select(F.col("id").alias("_s"), F.concat(F.lit("c:"), "customer_id").alias("dst")).distinct()
     order_customer = order_sub.where(F.col("_s").isNotNull()).join(subs, "_s").select("src", "dst")
     edges = cust_email.unionByName(order_email).unionByName(order_customer).distinct()
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return edges
 
 
 def identity_vertices(orders: DataFrame, customers: DataFrame, history: DataFrame, edges: DataFrame) -> DataFrame:
@@ -42,28 +35,16 @@ def identity_vertices(orders: DataFrame, customers: DataFrame, history: DataFram
         history.select(F.concat(F.lit("c:"), "customer_id").alias("v"))
     )
     orders_ids = orders.select(F.concat(F.lit("o:"), F.col("id").cast("string")).alias("v"))
-    return customers_ids.unionByName(orders_ids).unionByName(edges.select(F.col("src").alias("v"))).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(v, label) with label = the smallest vertex id in v's component."""
-    checkpoint_root(vertices.sparkSession)
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        proposed = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = proposed.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") < F.col("_old"))
-        if changed.isEmpty():
-            return proposed
-        labels = proposed
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    return customers_ids.unionByName(orders_ids).unionByName(edges.select(F.explode(F.array("src", "dst")).alias("v"))).distinct()
 
 
 def buyer_identity_clusters(orders: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
     """Per customer id: its cluster (smallest customer id of the component), customers and orders in it."""
+    checkpoint_root(orders.sparkSession)
     edges = identity_edges(orders, customers, history).checkpoint()
     vertices = identity_vertices(orders, customers, history, edges)
-    comp = connected_components(vertices, edges)
+    linked = connected_components(edges).withColumnRenamed("v", "_v")
+    comp = vertices.join(linked, vertices["v"] == linked["_v"], "left").select("v", F.coalesce("label", "v").alias("label"))
     kind = F.substring("v", 1, 2)
     per_comp = comp.groupBy("label").agg(
         F.min(F.when(kind == "c:", F.col("v"))).alias("_first"),

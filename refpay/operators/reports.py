@@ -278,23 +278,25 @@ def invoice_collection_summary(invoices: DataFrame, min_subtotal: int = 40) -> D
 def referrer_order_bursts(orders: DataFrame, window_hours: int = 1, threshold: int = 20) -> DataFrame:
     """Affiliates with at least ``threshold`` attributed orders inside some ``window_hours`` span.
 
-    For each order, a range window counts the affiliate's orders in
-    [dt, dt + window). One affiliate can hold a large share of all orders, so
-    its orders are first bucketed into fixed spans of the window's length: an
-    order's window only reaches into its own bucket and the next, so each
-    (affiliate, bucket) group is counted separately with the next bucket's
-    early orders attached, and no task holds all of one affiliate's orders.
+    An order's span holds the orders before its end less those before its start,
+    so two running counts over the sorted orders do, however dense they are. One
+    affiliate can hold a large share of all orders, so its orders are first cut
+    into buckets of the span's length: a span only reaches into its own bucket
+    and the next, whose orders are attached.
     """
-    att = attributed_orders(orders).dropDuplicates(["id_tracking_order"]).select("referrer_id", "dt")
+    att = attributed_orders(orders).select("id_tracking_order", "referrer_id", "dt").dropDuplicates(["id_tracking_order"])
     span = window_hours * 3_600_000_000
     t = local_micros(F.col("dt"))
-    rows = att.select("referrer_id", "dt", t.alias("_t"), F.floor(t / span).alias("_bucket"))
-    # Orders of a bucket act as window starts; orders of the same or next bucket can fall inside.
-    starts = rows.withColumn("_role", F.lit(0))
-    spill = rows.withColumn("_bucket", F.col("_bucket") - 1).withColumn("_role", F.lit(1))
-    both = starts.unionByName(spill)
-    w = Window.partitionBy("referrer_id", "_bucket").orderBy("_t").rangeBetween(0, span - 1)
-    counted = both.withColumn("_burst", F.count("*").over(w)).where(F.col("_role") == 0)
+    rows = att.select("referrer_id", "dt", t.alias("_t"), F.floor(t / span).alias("_bucket"), F.lit(True).alias("_starts"))
+    both = rows.unionByName(rows.withColumns({"_bucket": F.col("_bucket") - 1, "_starts": F.lit(False)}))
+    group = Window.partitionBy("referrer_id", "_bucket")
+    before = both.withColumn("_before", F.rank().over(group.orderBy("_t")) - 1)
+    order = F.struct(F.col("_t").alias("at"), F.lit(1).alias("is_order"))
+    end = F.struct((F.col("_t") + span).alias("at"), F.lit(0).alias("is_order"))
+    events = before.select("*", F.inline(F.when(F.col("_starts"), F.array(order, end)).otherwise(F.array(order))))
+    # An order at the very end of a span is outside, so ends come first.
+    running = F.sum("is_order").over(group.orderBy("at", "is_order").rowsBetween(Window.unboundedPreceding, 0))
+    counted = events.withColumn("_burst", running - F.col("_before")).where("is_order = 0")
     per_ref = counted.groupBy("referrer_id").agg(
         F.max(F.struct("_burst", F.negative("_t").alias("_neg_t"), "dt")).alias("best"), F.count("*").alias("orders")
     )

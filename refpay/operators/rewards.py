@@ -29,10 +29,9 @@ def register_referrers(trials: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 def award_points(trial_status: DataFrame, point_rules: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Points for each good referral whose category has a point rule.
 
-    The rules table is small and validated (see ``sources.rules``), so it is
-    broadcast; unlisted and NULL categories earn nothing.
+    Unlisted and NULL categories earn nothing.
     """
-    rules = F.broadcast(point_rules.select("sub_category", "points"))
+    rules = point_rules.select("sub_category", "points")
     good = trial_status.where(F.col("is_good_referral") == 1)
     return good.join(rules, "sub_category", "inner").select(*trial_status.columns, "points", run_time(run_ts))
 
@@ -46,10 +45,9 @@ def referrer_point_totals(referrers: DataFrame, referrals: DataFrame) -> DataFra
 def tiers_reached(totals: DataFrame, credit_tiers: DataFrame) -> DataFrame:
     """One row per (referrer, tier) whose threshold the referrer's total reaches, inclusive.
 
-    A theta join against the broadcast tier table (validated to a small, fixed
-    size): each referrer meets at most as many rows as there are tiers.
+    Each referrer meets at most as many rows as there are tiers.
     """
-    tiers = F.broadcast(credit_tiers.select("level", F.col("points").alias("tier_points"), "credits"))
+    tiers = credit_tiers.select("level", F.col("points").alias("tier_points"), "credits")
     return totals.join(tiers, totals["points"] >= tiers["tier_points"], "inner").select(
         "referrer_id", "level", "tier_points", "credits", F.col("points").alias("total")
     )

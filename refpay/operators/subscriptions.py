@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 from refpay.functions.keys import surrogate_key
 from refpay.functions.text import normalize_email
 from refpay.functions.time import OPEN_END_DATE, utc_date, utc_instant
-from refpay.operators.relational import bounded_broadcast
 
 REWARDED_TYPE = "subscription"
-# The product dimension is a fixed-size table; above this many rows it is
-# joined by shuffle instead of broadcast.
-MAX_BROADCAST_PRODUCTS = 100_000
 # Subscriptions still running at this instant count as open.
 DEFAULT_STATE_AS_OF = _dt.datetime(2025, 7, 1)
 
@@ -64,7 +60,7 @@ def enrich_subscriptions(
     """
     current = latest_items(items).select(F.col("subscription_id").alias("_sid"), F.col("plan_id").alias("product"))
     people = customers.select(F.col("id").alias("_cid"), normalize(F.col("email")).alias("email"))
-    dims = bounded_broadcast(product_categories(products, product_type), MAX_BROADCAST_PRODUCTS).select(
+    dims = product_categories(products, product_type).select(
         F.col("product").alias("_pid"), "sub_category"
     )
     joined = (
@@ -149,7 +145,7 @@ def subscription_plan_changes(items: DataFrame, products: DataFrame) -> DataFram
         )
         .where(F.col("plans") >= 2)
     )
-    dims = bounded_broadcast(product_categories(products), MAX_BROADCAST_PRODUCTS)
+    dims = product_categories(products)
     return per_sub.join(dims, F.col("last.plan_id") == dims["product"], "left").select(
         "subscription_id",
         "plans",

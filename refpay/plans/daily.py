@@ -124,12 +124,21 @@ def build_trial_status(sources: Sources, config: RunConfig, trials: DataFrame, v
     return qualify_trials(trials, versions, sources.invoices, config.min_subtotal, config.months, config.recency)
 
 
-def _guard_run_time(ledger: DataFrame | None, run_ts: _dt.datetime) -> None:
+def _earlier_ledger(store: TableStore, run_ts: _dt.datetime) -> DataFrame | None:
+    """The ledger as it stood before the run at ``run_ts``.
+
+    Refuses a run time that is not later than every other run's. Rows of the
+    same run are left over from a stop before it was logged; the run then adds
+    what is missing.
+    """
+    ledger = store.read("ledger")
     if ledger is None:
-        return
-    clash = ledger.where(F.col("row_load_date_time") >= utc_instant(run_ts)).limit(1).count()
-    if clash:
+        return None
+    own = F.col("row_load_date_time") == utc_instant(run_ts)
+    found = ledger.agg(F.count_if(F.col("row_load_date_time") > utc_instant(run_ts)).alias("later"), F.count_if(own).alias("own")).first()
+    if found["later"] or (found["own"] and run_ts.replace(tzinfo=None) in completed_runs(store)):
         raise RunTimeError(f"run time {run_ts} is not later than every ledger row")
+    return ledger.where(~own)
 
 
 def run_daily(
@@ -172,8 +181,7 @@ def run_daily(
         _log_run(spark, store, report, "failed")
         raise KeyCheckError("key checks failed: " + ", ".join(f"{r.table_name}.{r.key_column} {r.check}" for r in failed))
 
-    ledger = store.read("ledger")
-    _guard_run_time(ledger, run_ts)
+    ledger = _earlier_ledger(store, run_ts)
     deltas = ledger_deltas(referrers, referrals, store.read("credits"), ledger, run_ts)
     report.added["ledger"] = store.append_new("ledger", deltas, INCREMENTAL_KEYS["ledger"]).rows_added
     _log_run(spark, store, report, "success")

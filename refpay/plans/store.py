@@ -1,16 +1,16 @@
 """Parquet tables of the reward job, written so that a run is safe to repeat.
 
 Replaced tables are overwritten from their inputs. Incremental tables only
-gain rows whose key is not stored yet: the new rows are computed against a
-fixed listing of the stored table, their keys are checked, and only then are
-they appended in one write, so a failed check publishes nothing. The inputs
-are themselves stored tables, so the check and the write see the same rows.
+gain rows whose key is not stored yet: the new rows are computed once into a
+staging folder, their keys are checked there, and only then are they appended in
+one write, so a failed check publishes nothing.
 A run stopped between tables resumes by adding only the missing rows.
 Protected tables refuse a full rebuild.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,6 +90,9 @@ class TableStore:
         """Append the candidates whose key is not stored yet; their keys must be unique and non-NULL."""
         existing = self.read(name)
         new = candidates if existing is None else candidates.join(existing.select(*key), list(key), "left_anti")
+        staged = f"{self.root}/_staged/{name}-{uuid.uuid4().hex[:12]}"
+        new.write.parquet(staged)
+        new = self.spark.read.parquet(staged)
         stats = self._check(name, new, key)
         if stats["rows"] or existing is None:
             new.write.mode("append").parquet(self.path(name))

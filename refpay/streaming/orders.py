@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refpay.functions.time import local_micros, shift_hours
+from refpay.functions.payload import payload_subscription_id
+from refpay.functions.time import local_hour, local_micros, shift_hours
 from refpay.operators.attribution import LOCAL_TO_UTC_HOURS, attributed_orders
 from refpay.operators.telemetry import node_counts
 
@@ -25,13 +26,13 @@ def first_touch_updates(orders: DataFrame) -> DataFrame:
     replaces the winner, repeated copies change nothing.
     """
     att = attributed_orders(orders)
-    winner = F.min(F.struct("dt", "id_tracking_order", "referrer_id", "json")).alias("w")
+    winner = F.min(F.struct("dt", "id_tracking_order", "referrer_id", payload_subscription_id(F.col("json")).alias("subscription_id"))).alias("w")
     return att.groupBy("email").agg(winner).select(
         "email",
         F.col("w.id_tracking_order").alias("id_tracking_order"),
         F.col("w.dt").alias("dt"),
         F.col("w.referrer_id").alias("referrer_id"),
-        F.get_json_object(F.col("w.json"), "$.purchase.subscription_id").alias("subscription_id"),
+        F.col("w.subscription_id").alias("subscription_id"),
     )
 
 
@@ -39,7 +40,7 @@ def funnel_hourly_updates(orders: DataFrame) -> DataFrame:
     """Distinct order ids per funnel and local hour; copies of an id count once."""
     return (
         orders.dropDuplicates(["id"])
-        .groupBy("funnel_id", F.date_trunc("hour", F.col("dt")).alias("hour"))
+        .groupBy("funnel_id", local_hour(F.col("dt")).alias("hour"))
         .agg(F.count("*").alias("orders"))
     )
 
