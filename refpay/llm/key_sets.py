@@ -85,9 +85,10 @@ def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([_restore(k) for k in rows["keys"]])
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(np.int64)
+    keys, counts = keys[order], counts[order]
+    del order
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts, first)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
 def ranges_for(docs: DataFrame, partitions: int) -> int:

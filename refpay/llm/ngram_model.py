@@ -71,7 +71,7 @@ def _level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     context = keys >> np.uint64(WORD_BITS)
     first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
     total = np.add.reduceat(counts, first)
-    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+    owner = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(keys))))
     kept = np.flatnonzero(counts >= LEAST_COUNT)
     codes = np.ceil(-np.log10((counts[kept] - DISCOUNT) / total[owner[kept]]) * CODE_STEPS).clip(0, 255).astype(np.uint8)
     share = np.bincount(owner[kept], 10.0 ** (codes / -CODE_STEPS), len(first))
@@ -144,7 +144,7 @@ class NgramModel:
 
 def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the n-grams of every ``text`` and write the model under the session's shared folder. Null texts are empty."""
-    folder, ranges = shared_folder(docs, "ngrams"), ranges_for(docs, 1)
+    folder, ranges = shared_folder(docs, "ngrams"), ranges_for(docs, 2)
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         length, part = int(rows["kind"].iloc[0]), int(rows["range"].iloc[0])
