@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refpay.functions.payload import AFFILIATE_PATH, affiliate_text, is_valid_json, mentions_affiliate, referrer_by_position
+from refpay.functions.payload import affiliate_text, affiliate_text, is_valid_json, mentions_affiliate, referrer_by_position
 from refpay.functions.text import non_empty, normalize_email
 from refpay.functions.time import local_micros, month_start, utc_date
 from refpay.operators.attribution import REWARDED_FUNNEL, attributed_orders
@@ -242,7 +242,7 @@ def attribution_drop_causes(orders: DataFrame, funnel_id: str = REWARDED_FUNNEL)
     """Why rewarded-funnel orders carry no usable affiliate, by month of order and first cause."""
     deduped = orders.where(F.col("funnel_id") == F.lit(funnel_id)).dropDuplicates(["id"])
     rows = with_computed(deduped, _valid=F.coalesce(is_valid_json(F.col("json")), F.lit(False)))
-    rows = with_computed(rows, _raw=F.when(F.col("_valid"), F.get_json_object(F.col("json"), AFFILIATE_PATH)))
+    rows = with_computed(rows, _raw=affiliate_text(F.col("json")))
     raw = F.col("_raw")
     cause = (
         F.when(~F.col("_valid"), F.lit("bad_json"))
