@@ -35,6 +35,9 @@ MARGIN = 0.2
 #: Members of its groups that a class is first compared with: those it resembles most.
 FIRST_TRIES = 3
 
+#: Bins in which the shingles of a set are counted as odd or even.
+BINS = 2_048
+
 _SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"
 _random = np.random.default_rng(20_240_229)
 _FACTORS = _random.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
@@ -78,6 +81,17 @@ def likeness(a: Column, b: Column) -> Column:
     return (1 - (differ(0) + differ(1)) / HASHES - 0.25) / 0.75
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bin: whether an odd number of the set's shingles fall into it."""
+    counts = np.bincount((shingles >> np.uint64(53)).astype(np.int64), minlength=BINS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def differing(a: Column, b: Column) -> Column:
+    """Bins whose parity differs between two sets: never more than the shingles that only one of them has."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+
 def sketch(docs: DataFrame, words: int) -> DataFrame:
     """Per row: doc_id, n_shingles, a digest of the shingle set, its band keys and its bits (null for empty sets)."""
 
@@ -99,10 +113,11 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in slices(batch.column("text")):
-                found = [s.tobytes() for s in shingle_sets(data, offsets, words)]
-                yield pa.record_batch([batch.column("id").slice(start, end - start), pa.array(found, pa.binary())], ["id", "shingles"])
+                found = [(s.tobytes(), parity(s)) for s in shingle_sets(data, offsets, words)]
+                columns = [pa.array(c, k) for c, k in zip(zip(*found), [pa.binary(), pa.list_(pa.int64())])]
+                yield pa.record_batch([batch.column("id").slice(start, end - start), *columns], ["id", "shingles", "parity"])
 
-    return docs.mapInArrow(run, "id long, shingles binary")
+    return docs.mapInArrow(run, "id long, shingles binary, parity array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,11 +196,13 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     links = stored(_confirm(tried, sets, percent), "links")
     labels = connected_components(links)
 
-    # What is still apart within a band now meets all that are not in its own group.
-    apart = still_apart(labels).join(bits, "id")
-    left = apart.where("label != main").select("band", F.col("id").alias("_x"), F.col("label").alias("_lx"), F.col("_s").alias("_a"))
-    right = apart.select("band", F.col("id").alias("_y"), F.col("label").alias("_ly"), F.col("_s").alias("_b"))
-    rest = left.join(right, (left["band"] == right["band"]) & (F.col("_lx") != F.col("_ly")) & close(F.col("_a"), F.col("_b")))
+    # What is still apart within a band now meets all that are not in its own group. Of a large group and
+    # its many heavily edited copies, few pairs are left once those are ruled out that differ in too many bins.
+    apart = still_apart(labels).join(bits, "id").join(sets.select("id", "parity"), "id")
+    left = apart.where("label != main").select("band", F.col("id").alias("_x"), F.col("label").alias("_lx"), F.col("_s").alias("_a"), F.col("parity").alias("_pa"))
+    right = apart.select("band", F.col("id").alias("_y"), F.col("label").alias("_ly"), F.col("_s").alias("_b"), F.col("parity").alias("_pb"))
+    few = (100 + percent) * differing(F.col("_pa"), F.col("_pb")) <= (100 - percent) * (F.col("_a.n_shingles") + F.col("_b.n_shingles"))
+    rest = left.join(right, (left["band"] == right["band"]) & (F.col("_lx") != F.col("_ly")) & close(F.col("_a"), F.col("_b")) & few)
     rest = rest.select(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(_confirm(rest, sets, percent), "links-last")
     if not more.isEmpty():

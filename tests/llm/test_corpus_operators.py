@@ -87,6 +87,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
 
 
+def test_bins_never_differ_more_than_their_sets(spark):
+    rng, rows = np.random.default_rng(2), []
+    for own in (0, 3, 60, 5_000):
+        shared, a, b = (np.unique(rng.integers(0, 2**64 - 1, n, np.uint64)) for n in (300, own, own))
+        rows.append((len(a) + len(b), *(near_duplicates.parity(np.concatenate([shared, x])).tolist() for x in (a, b))))
+    found = spark.createDataFrame(rows, "most long, a array<long>, b array<long>").select("most", near_duplicates.differing(F.col("a"), F.col("b"))).collect()
+    assert all(n <= most for most, n in found) and found[0][1] == 0 and found[2][1] > 100
+
+
 def test_odd_rows_have_no_near_duplicates(docs):
     rows = {r["doc_id"]: r for r in near_duplicates.find_groups(docs, words=2).collect()}
     assert rows[0]["component_id"] == rows[1]["component_id"] == rows[2]["component_id"] == rows[3]["component_id"] == 0
