@@ -149,11 +149,9 @@ def qualify_trials(
     paid = paid_invoices_by_subscription(invoices, min_subtotal).withColumnRenamed("subscription_id", "_paid_sid")
     recent = prior_subscription(trials, versions, recency, months).withColumn("_recent", F.lit(True))
 
-    spine = (
-        trials.join(by_key, "uq_email_created", "left")
-        .join(paid, F.col("subscription_id_mm") == F.col("_paid_sid"), "left")
-        .join(recent, "id_tracking_order", "left")
-    )
+    # Payments join the subscriptions first: joined to the trials, all unmatched trials would meet on a NULL key.
+    matches = by_key.join(paid, F.col("subscription_id_mm") == F.col("_paid_sid"), "left")
+    spine = trials.join(matches, "uq_email_created", "left").join(recent, "id_tracking_order", "left")
     is_recent = F.col("_recent").isNotNull()
     matched = F.col("subscription_id_mm").isNotNull()
     is_paid = F.col("_paid_sid").isNotNull()
