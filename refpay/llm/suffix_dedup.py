@@ -35,16 +35,22 @@ NEAR = 128
 #: Positions named at once; the arrays then stay in a core's own cache.
 BLOCK = 1 << 15
 
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _BYTES = np.random.default_rng(400).integers(0, 2**64 - 1, 256, np.uint64)
 
 
 def _of_three(names: np.ndarray, step: int) -> np.ndarray:
-    """Names of three times the length, from the names at i, i + step and i + 2 * step."""
+    """Names of three times the length, from the names at i, i + step and i + 2 * step.
+
+    Sums alone would give strings with two bytes swapped the same name, as factors
+    of several steps can change places; so every step ends by scrambling.
+    """
     joined = names[: -2 * step] * _A
     joined += names[step:-step]
     joined *= _B
     joined += names[2 * step :]
+    joined *= _C
+    joined ^= joined >> np.uint64(32)
     return joined
 
 

@@ -102,24 +102,45 @@ def test_odd_rows_have_no_near_duplicates(docs):
     assert rows[6]["kept"] and rows[7]["n_shingles"] == 0 and rows[None]["component_id"] is None and rows[13]["component_id"] == 4
 
 
-def test_repeated_strings_equal_brute_force(docs):
-    texts = {k: (r["text"] or "").encode() for k, r in enumerate(docs.collect())}
+def cut_by_brute_force(texts: list[bytes]) -> list[tuple[int, int, int, bytes]]:
     seen: dict[bytes, int] = {}
-    for t in texts.values():
+    for t in texts:
         for p in range(len(t) - 399):
             seen[t[p : p + 400]] = seen.get(t[p : p + 400], 0) + 1
     wanted = []
-    for t in texts.values():
+    for t in texts:
         gone = bytearray(len(t))
         for p in range(len(t) - 399):
             if seen[t[p : p + 400]] > 1:
                 gone[p : p + 400] = b"\1" * 400
         wanted.append((len(t), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), bytes(b for b, g in zip(t, gone) if not g)))
-    got = [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in suffix_dedup.cut_repeats(docs).collect()]
-    assert sorted(got) == sorted(wanted) and sum(w[1] for w in wanted) > 0
+    return sorted(wanted)
+
+
+def cut_rows(docs) -> list[tuple[int, int, int, bytes]]:
+    return sorted((r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in suffix_dedup.cut_repeats(docs).collect())
+
+
+def test_repeated_strings_equal_brute_force(docs):
+    wanted = cut_by_brute_force([(r["text"] or "").encode() for r in docs.collect()])
+    assert cut_rows(docs) == wanted and sum(w[1] for w in wanted) > 0
     assert suffix_dedup.without_repeats(docs).where("text is null").count() == 1
 
 
+def test_strings_with_two_characters_swapped_are_no_repeats(spark):
+    report = " after extra time. " + prose(20, 70)[:381]
+    texts, rng = ["The match ended 3-1" + report, "The match ended 1-3" + report], random.Random(21)
+    for k in range(100):
+        text = list(prose(30 + k, 80)[:420])
+        texts.append("".join(text))
+        a, b = rng.sample(range(20, 400), 2) if k % 2 else (200 + k, 202 + k)
+        text[a], text[b] = text[b], text[a]
+        texts.append("".join(text))
+    wanted = cut_by_brute_force([t.encode() for t in texts])
+    assert cut_rows(spark.createDataFrame([(t,) for t in texts], "text string")) == wanted
+    assert sum(w[1] for w in wanted) >= 800
+
+
 def test_sequences_find_and_return_their_values():
     rng = np.random.default_rng(1)
     for count, bits in ((0, 20), (1, 64), (5_000, 20), (5_000, 64)):
