@@ -17,7 +17,7 @@ import numpy as np
 _ONE = np.uint64(1)
 
 
-def _pack(values: np.ndarray, bits: int) -> np.ndarray:
+def pack(values: np.ndarray, bits: int) -> np.ndarray:
     """The lowest ``bits`` bits of each value, one after the other, and a spare word."""
     words = np.zeros(len(values) * bits // 64 + 2, np.uint64)
     for k in range(0, len(values), 1 << 18):
@@ -28,6 +28,15 @@ def _pack(values: np.ndarray, bits: int) -> np.ndarray:
     return words
 
 
+def unpack(words: np.ndarray, index: np.ndarray, bits: int) -> np.ndarray:
+    """The values at these places of what ``pack`` returned for at least one bit a value."""
+    bit = index * bits
+    word, shift = bit >> 6, (bit & 63).astype(np.uint64)
+    # Two shifts, as one by 64 is not defined.
+    both = words[word] >> shift | words[word + 1] << (np.uint64(63) - shift) << _ONE
+    return both & np.uint64((1 << bits) - 1)
+
+
 def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray, flip: int = 0) -> np.ndarray:
     """Position of the set bit that has ``rank`` set bits before it; ``before`` counts them up to each word.
 
@@ -65,16 +74,12 @@ class EliasFano:
         high = np.packbits(flags, bitorder="little").view(np.uint64)
         ones = np.cumsum(np.append(0, np.bitwise_count(high)[:-1]), dtype=np.int64)
         zeros = np.arange(len(high)) * 64 - ones
-        return cls(len(values), low_bits, _pack(values, low_bits), high, ones.astype(np.uint32), zeros.astype(np.uint32))
+        return cls(len(values), low_bits, pack(values, low_bits), high, ones.astype(np.uint32), zeros.astype(np.uint32))
 
     def _lower(self, index: np.ndarray) -> np.ndarray:
         if not self.low_bits:
             return np.zeros(len(index), np.uint64)
-        bit = index * self.low_bits
-        word, shift = bit >> 6, (bit & 63).astype(np.uint64)
-        # Two shifts, as one by 64 is not defined.
-        both = self.low[word] >> shift | self.low[word + 1] << (np.uint64(63) - shift) << _ONE
-        return both & np.uint64((1 << self.low_bits) - 1)
+        return unpack(self.low, index, self.low_bits)
 
     def get(self, index: np.ndarray) -> np.ndarray:
         """The values at these places."""

@@ -7,7 +7,10 @@ meet by key range. Each range becomes one trie file per order:
 - for each context, a pointer to its successors, in a second such sequence, as
   pointers only rise;
 - the successors, sorted within their context, each with its discounted
-  probability in eight bits, and per context the share left to shorter contexts.
+  probability in eight bits (sixteen where a context is so frequent that eight
+  don't reach);
+- the share that a context leaves to shorter ones, where it has several
+  successors. A single successor's probability gives it by itself.
 
 A word's probability is its share after the longest context, plus what that
 context leaves over times its probability after the next shorter one, down to
@@ -24,14 +27,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from refpay.llm.elias_fano import EliasFano
+from refpay.llm.elias_fano import EliasFano, pack, unpack
 from refpay.llm.key_sets import as_parts, by_range, count_keys, load, merged, ranges_for, save, sequence, shared_folder
 from refpay.llm.text import mix64, slices, word_hashes
 
 ORDER = 3
 
-#: Longer n-grams are kept from this count on; rarer ones still count towards their context.
-LEAST_COUNT = 2
+#: What each n-gram's count gives up to words not seen after its context.
 DISCOUNT = 0.75
 
 #: Added to each word's count, one unknown word included.
@@ -66,23 +68,33 @@ def ngram_keys(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[
     return keys, begin
 
 
+def _chance(codes: np.ndarray) -> np.ndarray:
+    """The probabilities that these codes stand for."""
+    return 10.0 ** (codes.astype(np.float64) / -CODE_STEPS)
+
+
 def _level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """The trie of one key range of n-grams longer than a word."""
     context = keys >> np.uint64(WORD_BITS)
     first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-    total = np.add.reduceat(counts, first)
-    owner = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(keys))))
-    kept = np.flatnonzero(counts >= LEAST_COUNT)
-    codes = np.ceil(-np.log10((counts[kept] - DISCOUNT) / total[owner[kept]]) * CODE_STEPS).clip(0, 255).astype(np.uint8)
-    share = np.bincount(owner[kept], 10.0 ** (codes / -CODE_STEPS), len(first))
-    own = np.bincount(owner[kept], minlength=len(first))
-    used = np.flatnonzero(own)
+    context = context[first]
+    # Ranges are large, so steps work in place.
+    exact = np.log10(counts - DISCOUNT)
+    exact -= np.repeat(np.log10(np.add.reduceat(counts, first)), np.diff(np.append(first, len(keys))))
+    exact *= -CODE_STEPS
+    np.ceil(exact, out=exact)
+    codes = exact.astype(np.min_scalar_type(int(exact.max())))
+    del exact
+    chances = _chance(np.arange(int(codes.max()) + 1))
+    left = 1 - np.add.reduceat(chances[codes], first)
+    several = np.flatnonzero(np.diff(np.append(first, len(keys))) > 1)
     return {
-        **as_parts("contexts", EliasFano.of(context[first[used]], 64 - WORD_BITS)),
-        **as_parts("pointers", EliasFano.of(np.append(0, np.cumsum(own[used])), max(1, len(kept).bit_length()))),
-        "words": (keys[kept] & _WORD_MASK).astype(np.uint32),
+        **as_parts("contexts", EliasFano.of(context, 64 - WORD_BITS)),
+        **as_parts("pointers", EliasFano.of(np.append(first, len(keys)), len(keys).bit_length())),
+        **as_parts("several", EliasFano.of(several, len(context).bit_length())),
+        "words": pack(keys & _WORD_MASK, WORD_BITS),
         "codes": codes,
-        "left": (1 - share[used]).clip(0, 1).astype(np.float32),
+        "left": left[several].clip(0, 1).astype(np.float32),
     }
 
 
@@ -117,18 +129,20 @@ class NgramModel:
                 continue
             context = sequence("contexts", level).find(keys[at] >> np.uint64(WORD_BITS))
             at, context = at[context >= 0], context[context >= 0]
-            pointers, words = sequence("pointers", level), level["words"]
+            pointers, words, codes = sequence("pointers", level), level["words"], level["codes"]
             low, high = pointers.get(context).astype(np.int64), pointers.get(context + 1).astype(np.int64)
-            result[at] *= level["left"][context]
-            word, end = (keys[at] & _WORD_MASK).astype(np.uint32), high.copy()
+            left, several = 1 - _chance(codes[low]), sequence("several", level).find(context.astype(np.uint64))
+            left[several >= 0] = level["left"][several[several >= 0]]
+            result[at] *= left
+            word, end = keys[at] & _WORD_MASK, high.copy()
             while (open_ := np.flatnonzero(low < high)).size:
                 middle = (low[open_] + high[open_]) >> 1
-                below = words[middle] < word[open_]
+                below = unpack(words, middle, WORD_BITS) < word[open_]
                 low[open_[below]] = middle[below] + 1
                 high[open_[~below]] = middle[~below]
             hit = np.flatnonzero(low < end)
-            hit = hit[words[low[hit]] == word[hit]]
-            result[at[hit]] += 10.0 ** (-level["codes"][low[hit]].astype(np.float64) / CODE_STEPS)
+            hit = hit[unpack(words, low[hit], WORD_BITS) == word[hit]]
+            result[at[hit]] += _chance(codes[low[hit]])
         return result
 
     def rate(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -160,6 +160,23 @@ def test_language_model_prefers_text_like_its_own(spark, docs):
     assert ngram_model.score(docs, model).count() == docs.count()
 
 
+def test_language_model_knows_what_it_read_once(spark):
+    words = [f"w{k}" for k in range(300)]
+    once, again = " ".join(words), " ".join(reversed(words))
+    model = ngram_model.train(spark.createDataFrame([(once,)], "text string"))
+    rated = {r["doc_id"]: r for r in ngram_model.score(spark.createDataFrame([(1, once), (2, again)], "doc_id long, text string"), model).collect()}
+    assert rated[1]["base_score"] == pytest.approx(rated[2]["base_score"])
+    assert rated[1]["score"] > rated[2]["score"] + 300
+
+
+def test_probabilities_after_a_frequent_context_sum_to_one():
+    keys, counts = np.arange(1_000, dtype=np.uint64), np.ones(1_000, np.int64)
+    counts[0] = 10**9
+    level = ngram_model._level(keys, counts)
+    chances = 10.0 ** (-level["codes"].astype(float) / ngram_model.CODE_STEPS)
+    assert chances[1:].max() < 1e-9 and chances.sum() + level["left"][0] == pytest.approx(1)
+
+
 def test_languages_are_told_apart(spark, docs):
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["tsch", "rung", "keit"]}
     rows = [(k, " ".join("".join(random.Random(k * 99 + n).choices(sounds[lang], k=3)) for n in range(40)), lang) for k in range(200) for lang in ["aa" if k % 2 else "bb"]]
