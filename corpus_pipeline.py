@@ -17,9 +17,11 @@ from refpay.session import scratch_store_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language: null texts and texts without a letter."""
-    found = language.identify(docs, language.train_on(docs, F.lit(True)))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop null texts and texts without a letter, whether or not documents have a ``lang``."""
+    net = language.train_on(docs, F.lit(True))
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, net).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
