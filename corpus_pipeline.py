@@ -17,11 +17,15 @@ from refpay.session import scratch_store_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts and texts without a letter, whether or not documents have a ``lang``."""
+    """Drop null texts and texts without a letter, and fill in a null ``lang`` with the language that the text resembles.
+
+    If no document has a ``lang``, there is nothing to learn from, and it stays null.
+    """
     net = language.train_on(docs, F.lit(True))
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(docs, net).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(docs, net).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

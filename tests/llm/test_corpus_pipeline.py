@@ -17,3 +17,10 @@ def test_documents_without_any_label_stay(spark):
     docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2] and kept.columns == docs.columns
+
+
+def test_missing_labels_are_filled_in(spark):
+    sounds = {"aa": "ba lo mi", "bb": "tsch rung keit"}
+    rows = [(k, words(k, sounds[lang]), lang if k < 80 else None) for k in range(100) for lang in ["aa" if k % 2 else "bb"]]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows + [(100, "12", "aa")], SCHEMA), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {k: "aa" if k % 2 else "bb" for k in range(100)}
