@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     If no document has a ``lang``, there is nothing to learn from, and it stays null.
     """
-    net = language.train_on(docs, F.lit(True))
+    net = language.train_on(docs, F.col("doc_id").isNotNull())
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, net).where(F.col("lang_pred") != language.UNKNOWN)
@@ -29,9 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates, documents that share four fifths of their runs of five words, keep the one of least id."""
-    groups = near_duplicates.find_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Of near-duplicates, documents that share four fifths of their runs of five words, keep the one of least id.
+
+    Ids may be missing or repeated, so rows are told apart by a key of their own. It
+    is stored with them, as it could differ when computed again.
+    """
+    path = scratch_store_path(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.find_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    first = members.groupBy("component_id").agg(least["_row"].alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    others = members.join(first, "component_id").where("_row != _first").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,3 +24,16 @@ def test_missing_labels_are_filled_in(spark):
     rows = [(k, words(k, sounds[lang]), lang if k < 80 else None) for k in range(100) for lang in ["aa" if k % 2 else "bb"]]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows + [(100, "12", "aa")], SCHEMA), "").collect()
     assert {r["doc_id"]: r["lang"] for r in kept} == {k: "aa" if k % 2 else "bb" for k in range(100)}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (words(k) for k in range(4))
+    rows = [(5, a), (1, a), (1, b), (2, c), (2, c), (None, d), (None, d), (None, a), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted([(1, a), (1, b), (2, c), (0, d), (3, ""), (3, "")])
+
+
+def test_labelled_documents_may_lack_an_id(spark):
+    rows = [(1, words(1), "aa"), (2, words(2, "tsch rung"), "bb"), (None, words(3), "aa"), (None, words(4), "bb")]
+    assert corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").count() == 4
