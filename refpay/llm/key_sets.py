@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from refpay.llm.elias_fano import EliasFano
 from refpay.llm.text import slices
@@ -27,8 +28,11 @@ from refpay.session import scratch_store_path
 #: Keys that a task counts before it passes the counts on.
 COUNT_AT_ONCE = 1_500_000
 
-#: From the bytes and offsets of some texts to the keys to count, one array per kind of key.
-KeysOf = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+#: Keys of one kind that a task merges at once, on average, repeated ones included.
+KEYS_IN_RANGE = 2_500_000
+
+#: From the bytes and offsets of some texts, and their values in other columns, to the keys to count, one array per kind of key.
+KeysOf = Callable[..., list[np.ndarray]]
 
 
 def _shrink(keys: np.ndarray) -> bytes:
@@ -55,8 +59,11 @@ def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
             yield part, order[a:b]
 
 
-def count_keys(docs: DataFrame, keys_of: KeysOf, ranges: int) -> DataFrame:
-    """Counts of the keys of every ``text``, many to a row: (kind from 1, range, keys, counts); see ``merged``."""
+def count_keys(docs: DataFrame, keys_of: KeysOf, ranges: int, also: tuple[str, ...] = ()) -> DataFrame:
+    """Counts of the keys of every ``text``, many to a row: (kind from 1, range, keys, counts); see ``merged``.
+
+    ``keys_of`` gets the values of the columns ``also`` beside the texts.
+    """
 
     def counted(pending: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for kind, parts in pending.items():
@@ -70,14 +77,15 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column("text")):
-                for kind, keys in enumerate(keys_of(data, offsets), 1):
+            for start, end, data, offsets in slices(batch.column("text")):
+                values = [batch.column(c).slice(start, end - start).to_numpy(zero_copy_only=False) for c in also]
+                for kind, keys in enumerate(keys_of(data, offsets, *values), 1):
                     pending.setdefault(kind, []).append(keys)
                 if sum(map(len, pending[1])) >= COUNT_AT_ONCE:
                     yield from counted(pending)
         yield from counted(pending)
 
-    return docs.select("text").mapInArrow(run, "kind int, range int, keys binary, counts binary")
+    return docs.select("text", *also).mapInArrow(run, "kind int, range int, keys binary, counts binary")
 
 
 def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -91,9 +99,10 @@ def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
-def ranges_for(docs: DataFrame, partitions: int) -> int:
-    """Key ranges in proportion to the shuffle's partitions, one for so many: fewer files make longer runs of lookups."""
-    return max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // partitions)
+def ranges_for(docs: DataFrame, spacing: float) -> int:
+    """Into how many ranges to deal the keys, if the texts have one in so many bytes: tasks get more, not larger."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 + int(size / spacing / KEYS_IN_RANGE)
 
 
 def shared_folder(docs: DataFrame, label: str) -> str:
@@ -147,9 +156,12 @@ class KeySet:
         return held
 
 
-def frequent_keys(docs: DataFrame, keys_of: KeysOf, least: int = 2) -> list[KeySet]:
-    """The keys that occur at least ``least`` times in all texts together, one set per kind that ``keys_of`` gives."""
-    ranges, folder = ranges_for(docs, 4), shared_folder(docs, "keys")
+def frequent_keys(docs: DataFrame, keys_of: KeysOf, spacing: float, least: int = 2, also: tuple[str, ...] = ()) -> list[KeySet]:
+    """The keys that occur at least ``least`` times in all texts together, one set per kind that ``keys_of`` gives.
+
+    The texts have about one key of a kind in ``spacing`` bytes.
+    """
+    ranges, folder = ranges_for(docs, spacing), shared_folder(docs, "keys")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         kind, part = int(rows["kind"].iloc[0]), int(rows["range"].iloc[0])
@@ -159,6 +171,6 @@ def frequent_keys(docs: DataFrame, keys_of: KeysOf, least: int = 2) -> list[KeyS
             save(f"{folder}/{kind}/{part}.arrow", as_parts("keys", EliasFano.of(keys, 64)))
         return pd.DataFrame({"kind": [kind], "range": [part], "keys": [len(keys)]})
 
-    built = count_keys(docs, keys_of, ranges).groupBy("kind", "range").applyInPandas(build, "kind int, range int, keys long").where("keys > 0").collect()
-    kinds = len(keys_of(np.zeros(0, np.uint8), np.zeros(1, np.int64)))
+    built = count_keys(docs, keys_of, ranges, also).groupBy("kind", "range").applyInPandas(build, "kind int, range int, keys long").where("keys > 0").collect()
+    kinds = len(keys_of(np.zeros(0, np.uint8), np.zeros(1, np.int64), *(np.zeros(0, np.int64) for _ in also)))
     return [KeySet(f"{folder}/{k}", ranges, frozenset(r["range"] for r in built if r["kind"] == k)) for k in range(1, kinds + 1)]

@@ -33,6 +33,9 @@ from refpay.llm.text import mix64, slices, word_hashes
 
 ORDER = 3
 
+#: Bytes of text for each word, space included.
+BYTES_PER_WORD = 6.5
+
 #: What each n-gram's count gives up to words not seen after its context.
 DISCOUNT = 0.75
 
@@ -158,7 +161,7 @@ class NgramModel:
 
 def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the n-grams of every ``text`` and write the model under the session's shared folder. Null texts are empty."""
-    folder, ranges = shared_folder(docs, "ngrams"), ranges_for(docs, 2)
+    folder, ranges = shared_folder(docs, "ngrams"), ranges_for(docs, BYTES_PER_WORD)
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         length, part = int(rows["kind"].iloc[0]), int(rows["range"].iloc[0])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refpay.llm import bpe, fingerprints, language, mixing, near_duplicates, ngram_model, sharding, suffix_dedup, toxicity, vector_search
+from refpay.llm import bpe, collocations, fingerprints, language, mixing, near_duplicates, ngram_model, sharding, suffix_dedup, toxicity, vector_search
 
 SHARDS = [f"shard-{n:02d}" for n in range(64)]
 
@@ -83,3 +83,8 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Take every string of 400 bytes that occurs more than once out of the documents."""
     cut = suffix_dedup.cut_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 2,000 phrases of each language whose words go together most."""
+    return collocations.mine(_table(spark, folder, "documents"))

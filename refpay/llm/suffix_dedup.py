@@ -32,6 +32,9 @@ LENGTH = 400
 #: Of a string's first positions, the one with the least name is its anchor.
 NEAR = 128
 
+#: Bytes between anchors on average.
+SPACING = 64
+
 #: Positions named at once; the arrays then stay in a core's own cache.
 BLOCK = 1 << 15
 
@@ -132,20 +135,20 @@ def find_repeats(docs: DataFrame) -> Repeats:
         found = Strings.of(data, offsets)
         return [found.cores, found.around]
 
-    cores, around = frequent_keys(docs, surroundings)
+    cores, around = frequent_keys(docs, surroundings, SPACING)
 
     def edges(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         found = Strings.of(data, offsets)
         alone = ~around.holds(found.around)
         return [found.cores[alone][cores.holds(found.cores[alone])]]
 
-    [unsettled] = frequent_keys(docs, edges, least=1)
+    [unsettled] = frequent_keys(docs, edges, SPACING, least=1)
 
     def strings(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         found = Strings.of(data, offsets)
         return [found.names[np.repeat(unsettled.holds(found.cores), found.sizes)]]
 
-    return Repeats(around, unsettled, *frequent_keys(docs, strings))
+    return Repeats(around, unsettled, *frequent_keys(docs, strings, SPACING))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:

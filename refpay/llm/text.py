@@ -22,7 +22,6 @@ IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-_CODE = np.where(IS_SPACE, 0, LOWER.astype(np.uint64) + 1).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -59,23 +58,35 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, ASCII letters lower-cased, and where each row's words begin in that list.
+def word_codes(separators: np.ndarray, lower: bool = True) -> np.ndarray:
+    """A code for each byte value: zero for those that separate words."""
+    return np.where(separators, 0, (LOWER if lower else np.arange(256)).astype(np.uint64) + 1).astype(np.uint64)
+
+
+_CODE = word_codes(IS_SPACE)
+
 
-    Words are maximal runs of bytes other than white space; they never cross
-    from one row into the next. The second array has one entry per row and
-    the number of words last.
+def find_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = _CODE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word begins and ends, a 64-bit hash of its codes, and where each row's words begin in these lists.
+
+    Words are maximal runs of bytes whose code is not zero; they never cross from
+    one row into the next. The last array has one entry per row and the number of
+    words last.
     """
-    space = IS_SPACE[data]
-    first = np.empty(len(data), bool)
-    first[:1] = True
-    first[1:] = space[:-1]
-    first[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(first & ~space)
+    space = codes[data] == 0
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(~space & (edge[:-1] | np.append(True, space[:-1])))
+    ends = np.flatnonzero(~space & (edge[1:] | np.append(space[1:], True))) + 1
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds
+        return starts, ends, np.zeros(0, np.uint64), bounds
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    codes = _CODE[data[starts[0] :]] * powers(_BASE, int(lengths.max()))[place]
-    return mix64(np.add.reduceat(codes, starts - starts[0])), bounds
+    valued = codes[data[starts[0] :]] * powers(_BASE, int(lengths.max()))[place]
+    return starts, ends, mix64(np.add.reduceat(valued, starts - starts[0])), bounds
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, ASCII letters lower-cased, and where each row's words begin in that list."""
+    return find_words(data, offsets)[2:]
