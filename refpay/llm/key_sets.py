@@ -35,13 +35,22 @@ KEYS_IN_RANGE = 2_500_000
 KeysOf = Callable[..., list[np.ndarray]]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The bytes of 64-bit values grouped by place: the upper ones are mostly equal, which the shuffle compresses."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _shrink(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, their bytes grouped by place: the upper ones are zeros, which the shuffle compresses."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as differences."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _restore(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
 
 
 def _bounds(keys: np.ndarray, ranges: int) -> list[int]:
@@ -99,6 +108,21 @@ def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
+def dealt_keys(keys: np.ndarray, owners: np.ndarray, several: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Sorted keys, each with an owner and a mark, many to a row: (range, keys, owners, several); see ``restored``."""
+    bounds = _bounds(keys, ranges)
+    rows = [(r, _shrink(keys[a:b]), _planes(owners[a:b]), np.packbits(several[a:b]).tobytes()) for r, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+    kinds = {"range": pa.int32(), "keys": pa.binary(), "owners": pa.binary(), "several": pa.binary()}
+    return pa.record_batch([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+
+def restored(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``dealt_keys`` made rows of, each row's keys after the other's."""
+    keys, owners = [_restore(k) for k in rows["keys"]], [_from_planes(o, np.int64) for o in rows["owners"]]
+    several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool) for s, k in zip(rows["several"], keys)]
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(several)
+
+
 def ranges_for(docs: DataFrame, spacing: float) -> int:
     """Into how many ranges to deal the keys, if the texts have one in so many bytes: tasks get more, not larger."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

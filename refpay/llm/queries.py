@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refpay.llm import bpe, collocations, fingerprints, language, mixing, near_duplicates, ngram_model, sharding, suffix_dedup, toxicity, vector_search
+from refpay.llm import bpe, collocations, fingerprints, language, mixing, near_duplicates, ngram_model, passages, sharding, suffix_dedup, toxicity, vector_search
 
 SHARDS = [f"shard-{n:02d}" for n in range(64)]
 
@@ -88,3 +88,9 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 2,000 phrases of each language whose words go together most."""
     return collocations.mine(_table(spark, folder, "documents"))
+
+
+def cut_borrowed_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Take out of every document the passages of 13 words or more that an earlier one has."""
+    cut = passages.cut_borrowed(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
