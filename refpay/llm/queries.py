@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refpay.llm import bpe, collocations, fingerprints, language, mixing, near_duplicates, ngram_model, passages, sharding, suffix_dedup, toxicity, vector_search
+from refpay.llm.text import in_small_batches
 
 SHARDS = [f"shard-{n:02d}" for n in range(64)]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    in_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

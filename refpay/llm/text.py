@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: What a task works on at once; only a single longer document exceeds it.
 SLICE_BYTES = 1 << 20
@@ -44,6 +45,13 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = end
 
 
+def in_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand no more than this many rows at once to Python in this session, as documents are long; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def mix64(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit of the input reaches every bit of the output."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
