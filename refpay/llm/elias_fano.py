@@ -20,8 +20,8 @@ _ONE = np.uint64(1)
 def pack(values: np.ndarray, bits: int) -> np.ndarray:
     """The lowest ``bits`` bits of each value, one after the other, and a spare word."""
     words = np.zeros(len(values) * bits // 64 + 2, np.uint64)
-    for k in range(0, len(values), 1 << 18):
-        some = values[k : k + (1 << 18)]
+    for k in range(0, len(values), 1 << 14):
+        some = values[k : k + (1 << 14)]
         flat = ((some[:, None] >> np.arange(bits, dtype=np.uint64)) & _ONE).astype(np.uint8)
         packed = np.packbits(flat.ravel(), bitorder="little")
         words.view(np.uint8)[k * bits // 8 : k * bits // 8 + len(packed)] = packed

@@ -68,6 +68,36 @@ def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
             yield part, order[a:b]
 
 
+def grouped_by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of the keys of each range, in no order within it; much quicker than ``by_range``."""
+    if ranges == 1:
+        yield 0, np.arange(len(keys))
+        return
+    part = (keys >> np.uint64(65 - ranges.bit_length())).astype(np.min_scalar_type(ranges - 1))
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=ranges))
+    for k in np.flatnonzero(np.diff(ends, prepend=0)):
+        yield int(k), order[ends[k - 1] if k else 0 : ends[k]]
+
+
+def bit_table(keys: np.ndarray) -> np.ndarray:
+    """At least eight bits per key, of which each key sets one: most other keys' bits stay clear."""
+    slots = 1 << max(6, (8 * len(keys) - 1).bit_length())
+    flags = np.zeros(slots, np.uint8)
+    flags[_slot(keys, slots)] = 1
+    return np.packbits(flags, bitorder="little").view(np.uint64)
+
+
+def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - slots.bit_length())
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set."""
+    slot = _slot(keys, 64 * len(table))
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def count_keys(docs: DataFrame, keys_of: KeysOf, ranges: int, also: tuple[str, ...] = ()) -> DataFrame:
     """Counts of the keys of every ``text``, many to a row: (kind from 1, range, keys, counts); see ``merged``.
 
@@ -124,9 +154,12 @@ def restored(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def ranges_for(docs: DataFrame, spacing: float) -> int:
-    """Into how many ranges to deal the keys, if the texts have one in so many bytes: tasks get more, not larger."""
+    """Into how many ranges to deal the keys, if the texts have one in so many bytes: tasks get more, not larger.
+
+    A power of two, so that a key's upper bits name its range.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return 1 + int(size / spacing / KEYS_IN_RANGE)
+    return 1 << int(size / spacing / KEYS_IN_RANGE).bit_length()
 
 
 def shared_folder(docs: DataFrame, label: str) -> str:
@@ -174,9 +207,11 @@ class KeySet:
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key is in the set."""
         held = np.zeros(len(keys), bool)
-        for part, at in by_range(keys, self.ranges):
+        for part, at in grouped_by_range(keys, self.ranges):
             if part in self.files:
-                held[at] = sequence("keys", load(f"{self.folder}/{part}.arrow")).find(keys[at]) >= 0
+                level = load(f"{self.folder}/{part}.arrow")
+                at = at[may_hold(level["bits"], keys[at])]
+                held[at] = sequence("keys", level).find(keys[at]) >= 0
         return held
 
 
@@ -192,7 +227,7 @@ def frequent_keys(docs: DataFrame, keys_of: KeysOf, spacing: float, least: int =
         keys, counts = merged(rows)
         keys = keys[counts >= least]
         if len(keys):
-            save(f"{folder}/{kind}/{part}.arrow", as_parts("keys", EliasFano.of(keys, 64)))
+            save(f"{folder}/{kind}/{part}.arrow", {"bits": bit_table(keys), **as_parts("keys", EliasFano.of(keys, 64))})
         return pd.DataFrame({"kind": [kind], "range": [part], "keys": [len(keys)]})
 
     built = count_keys(docs, keys_of, ranges, also).groupBy("kind", "range").applyInPandas(build, "kind int, range int, keys long").where("keys > 0").collect()

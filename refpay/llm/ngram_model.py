@@ -71,6 +71,12 @@ def ngram_keys(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[
     return keys, begin
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted values, and the place of each value among them."""
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    return values[new], np.cumsum(new) - 1
+
+
 def _chance(codes: np.ndarray) -> np.ndarray:
     """The probabilities that these codes stand for."""
     return 10.0 ** (codes.astype(np.float64) / -CODE_STEPS)
@@ -120,7 +126,8 @@ class NgramModel:
         counts = np.zeros(len(keys), np.int64)
         for part, at in by_range(keys, self.ranges):
             if (level := self.opened(1, part)) is not None:
-                found = sequence("words", level).find(keys[at])
+                distinct, run = _distinct(keys[at])
+                found = sequence("words", level).find(distinct)[run]
                 counts[at[found >= 0]] = level["counts"][found[found >= 0]]
         return counts
 
@@ -130,12 +137,19 @@ class NgramModel:
         for part, at in by_range(keys, self.ranges):
             if (level := self.opened(length, part)) is None:
                 continue
-            context = sequence("contexts", level).find(keys[at] >> np.uint64(WORD_BITS))
-            at, context = at[context >= 0], context[context >= 0]
+            # Keys come in order, so each context is looked up once for all words after it.
+            context, run = _distinct(keys[at] >> np.uint64(WORD_BITS))
+            context = sequence("contexts", level).find(context)
+            known = np.flatnonzero(context >= 0)
+            place = np.full(len(context), -1)
+            place[known] = np.arange(len(known))
+            context, place = context[known], place[run]
+            at, place = at[place >= 0], place[place >= 0]
             pointers, words, codes = sequence("pointers", level), level["words"], level["codes"]
             low, high = pointers.get(context).astype(np.int64), pointers.get(context + 1).astype(np.int64)
             left, several = 1 - _chance(codes[low]), sequence("several", level).find(context.astype(np.uint64))
             left[several >= 0] = level["left"][several[several >= 0]]
+            low, high, left = low[place], high[place], left[place]
             result[at] *= left
             word, end = keys[at] & _WORD_MASK, high.copy()
             while (open_ := np.flatnonzero(low < high)).size:

@@ -4,16 +4,18 @@ Two documents share a passage if they have 13 words in a row in common.
 
 1. Hashes of all runs of 13 words are counted. Those that occur again are
    candidates, and for each the first document that has it is noted.
-2. Every document hands over its passages that later documents borrow, and asks for
-   the sources of what it borrows itself. Both are done by reading each text once.
-3. Documents are dealt into shards, and each shard gets the passages that its
-   documents ask for, once each. An Aho-Corasick automaton over their words then
-   reads all documents of the shard and finds every occurrence. What it finds
-   has been compared word for word, so nothing is cut because of a hash.
+2. Every document hands over what later documents borrow from it, and lists what it
+   borrows itself and from whom.
+3. Documents are dealt into shards. Each shard gets the passages that its documents
+   borrow, once each, and the text of their sources. Aho-Corasick automata over the
+   passages' words first read the sources, which confirms the passages, and then all
+   documents of the shard, which finds every occurrence. So nothing is cut because
+   of a hash alone.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import ahocorasick
@@ -37,8 +39,14 @@ BYTES_PER_WORD = 6.5
 #: Bytes of text in a shard on average; a longer document is a shard's only large one.
 IN_SHARD = 4 << 20
 
-#: Runs of words in one automaton; a shard with more reads its documents again for the next.
-IN_AUTOMATON = 150_000
+#: Letters in one automaton, which bounds its memory; a shard with more reads its documents again for the next.
+IN_AUTOMATON = 1_500_000
+
+#: Words of a passage that an automaton looks for at once; longer ones are cut into such pieces, which overlap.
+IN_PIECE = 4_096
+
+#: Letters by which an automaton tells words apart: it looks through a state's successors one by one, so they must be few.
+LETTERS = 48
 
 #: Bits of a hash beyond those that tell all bytes of the corpus apart: one candidate in 65,000 is none.
 SPARE_BITS = 16
@@ -113,7 +121,7 @@ def _least(keys: np.ndarray, owners: np.ndarray, several: np.ndarray) -> tuple[n
 
 
 def _exchange(docs: DataFrame, owners: _FirstOwners) -> DataFrame:
-    """What documents lend and borrow: (source, shard, passage), with either a passage of the source or a shard that asks for it."""
+    """What documents lend and borrow: (source, shard, passage), where the shard is that of the borrower and null for the lender."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,62 +129,90 @@ def _exchange(docs: DataFrame, owners: _FirstOwners) -> DataFrame:
             for start, _, data, offsets in slices(batch.column("text"), 4 << 20):
                 begin, end, at, row, keys = _runs(data, offsets)
                 found, source = owners.of(keys)
-                at, row = at[found], row[found] + start
-                asked = np.unique(np.stack([source, shards[row]])[:, source < ids[row]], axis=1)
-                lent = at[source == ids[row]]
-                # Neighbouring runs make one passage, which never leaves its row: the next run there begins 13 words later.
-                new = np.append(True, np.diff(lent) != 1)[: len(lent)]
-                first, last = lent[new], lent[np.append(new[1:], True)[: len(lent)]] + LENGTH - 1
+                order = np.argsort(found)
+                source, at, row = source[order], at[found[order]], row[found[order]] + start
+                mine = source <= ids[row]
+                source, at, row = source[mine], at[mine], row[mine]
+                # Neighbouring runs of one source make one passage. None leaves its row: the next run there begins 13 words later.
+                new = np.append(True, (np.diff(at) != 1) | (np.diff(source) != 0))[: len(at)]
+                first, last = at[new], at[np.append(new[1:], True)[: len(at)]] + LENGTH - 1
+                source, row = source[new], row[new]
                 texts = [data[begin[a] : end[b]].tobytes() for a, b in zip(first, last)]
-                names = ids[start + np.searchsorted(offsets, begin[first], "right") - 1]
-                columns = [
-                    pa.array(np.append(asked[0], names)),
-                    pa.array([*asked[1].tolist(), *[None] * len(texts)], pa.int64()),
-                    pa.array([*[None] * asked.shape[1], *texts], pa.binary()),
-                ]
-                yield pa.record_batch(columns, ["source", "shard", "passage"])
+                borrower = pa.array(shards[row], pa.int64(), mask=source == ids[row])
+                yield pa.record_batch([pa.array(source), borrower, pa.array(texts, pa.binary())], ["source", "shard", "passage"])
 
     return docs.mapInArrow(run, "source long, shard long, passage binary")
 
 
-def _automata(passages: pa.Table, numbers: dict[bytes, int]) -> Iterator[ahocorasick.Automaton]:
-    """Automata that find the passages' runs of 13 words and give the least doc_id that has them."""
-    automaton = None
-    # Each automaton keeps the last value of a run, so the smallest source comes last.
-    for k in np.argsort(-passages.column("source").to_numpy(), kind="stable"):
-        source = passages.column("source")[k].as_py()
-        words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in passages.column("passage")[k].as_py().split())
-        for i in range(len(words) - LENGTH + 1):
-            if automaton is None:
-                automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-            automaton.add_word(words[i : i + LENGTH], source)
-            if len(automaton) >= IN_AUTOMATON:
-                automaton.make_automaton()
-                yield automaton
-                automaton = None
-    if automaton is not None:
+class _Spelling:
+    """Words as strings of equal length over few letters; each place has its own letters, so matches begin and end with words."""
+
+    def __init__(self, words: set[bytes]):
+        self.size = 1
+        while LETTERS**self.size < len(words):
+            self.size += 1
+        places = [[chr(1 + place * LETTERS + k) for k in range(LETTERS)] for place in range(self.size)]
+        self.codes = dict(zip(words, map("".join, itertools.product(*places))))
+        self.unknown = "\0" * self.size
+
+    def of(self, words: list[bytes]) -> str:
+        get, unknown = self.codes.get, self.unknown
+        return "".join([get(w, unknown) for w in words])
+
+
+def _automata(patterns: set[str]) -> Iterator[ahocorasick.Automaton]:
+    """Automata that find these patterns; the value of each is a list of its text and, later, its least source."""
+    automaton, letters = ahocorasick.Automaton(), 0
+    for pattern in patterns:
+        automaton.add_word(pattern, [pattern, None])
+        letters += len(pattern)
+        if letters > IN_AUTOMATON:
+            automaton.make_automaton()
+            yield automaton
+            automaton, letters = ahocorasick.Automaton(), 0
+    if letters:
         automaton.make_automaton()
         yield automaton
 
 
-def _cut(texts: list[bytes], ids: list[int | None], passages: pa.Table) -> pa.StructArray:
-    numbers: dict[bytes, int] = {}
+def _cut(texts: list[bytes], ids: list[int | None], given: pa.Table) -> pa.StructArray:
+    """Cut the passages out of a shard's texts; ``given`` has passages of sources, and passages to look for, which have no source."""
+    passages = [(source, passage.split()) for source, passage in zip(given.column("source").to_pylist(), given.column("passage").to_pylist())]
+    wanted = [words for source, words in passages if source is None]
+    spelling = _Spelling({w for words in wanted for w in words})
+    size, split = spelling.size, [text.split() for text in texts]
+    # A passage keeps the last source that has it, so the smallest comes last.
+    sources = sorted(((source, spelling.of(words)) for source, words in passages if source is not None), reverse=True)
+    spelt = [(k, own, spelling.of(words)) for k, (own, words) in enumerate(zip(ids, split)) if own is not None and len(words) >= LENGTH] if wanted else []
     covered: dict[int, np.ndarray] = {}
-    for automaton in _automata(passages, numbers):
-        for k, (text, own) in enumerate(zip(texts, ids)):
-            if own is None:
-                continue
-            words = tuple(numbers.get(w, 0) for w in text.split())
-            ends = [end for end, source in automaton.iter(words) if source < own] if len(words) >= LENGTH else []
-            if ends:
-                change = covered.setdefault(k, np.zeros(len(words) + 1, np.int64))
-                change[np.array(ends) + 1] -= 1
-                change[np.array(ends) + 1 - LENGTH] += 1
+
+    def search(patterns: set[str]) -> list[str]:
+        """Mark all that is borrowed, and return the patterns that no source has."""
+        missing = []
+        for automaton in _automata(patterns):
+            for source, text in sources:
+                for _, entry in automaton.iter(text):
+                    entry[1] = source
+            missing += [pattern for pattern, source in automaton.values() if source is None]
+            for k, own, text in spelt:
+                found = [(end, len(entry[0])) for end, entry in automaton.iter(text) if entry[1] is not None and entry[1] < own]
+                if found:
+                    ends, lengths = (np.array(found) + [1, 0]).T // size
+                    change = covered.setdefault(k, np.zeros(len(split[k]) + 1, np.int64))
+                    np.subtract.at(change, ends, 1)
+                    np.add.at(change, ends - lengths, 1)
+        return missing
+
+    step = IN_PIECE - LENGTH + 1
+    missing = search({spelling.of(words[i : i + IN_PIECE]) for words in wanted for i in range(0, len(words) - LENGTH + 1, step)})
+    # A source may have all runs of 13 words of a passage, but not in a row.
+    search({text[i : i + LENGTH * size] for text in missing for i in range(0, len(text) - LENGTH * size + 1, size)})
+
     rows = []
-    for k, text in enumerate(texts):
-        words = text.split()
-        gone = np.cumsum(covered[k])[:-1] > 0 if k in covered else None
-        kept = words if gone is None else [words[i] for i in np.flatnonzero(~gone)]
+    for k, words in enumerate(split):
+        kept = words
+        if k in covered:
+            kept = [words[i] for i in np.flatnonzero(np.cumsum(covered[k])[:-1] == 0)]
         rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
     names = [field.split()[0] for field in ADDED.split(", ")]
     return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))], names)
@@ -204,16 +240,18 @@ def cut_borrowed(docs: DataFrame) -> DataFrame:
     path = scratch_store_path(docs.sparkSession, "passages")
     _exchange(known.withColumn("shard", shard), _FirstOwners(known)).write.parquet(path)
     both = docs.sparkSession.read.parquet(path)
-    asked = both.where("shard is not null").select("source", "shard").distinct()
-    passages = asked.join(both.where("passage is not null").select("source", "passage"), "source")
+    borrowed = both.where("shard is not null")
+    lent = both.where("shard is null").select("source", "passage")
+    sources = borrowed.select("source", "shard").distinct().join(lent, "source").select("shard", "source", "passage")
+    passages = sources.unionByName(borrowed.select("shard", F.lit(None).cast("long").alias("source"), "passage").distinct())
 
     # Packed, the documents' own columns can't clash with the shard's.
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("bytes"))
     packed = packed.withColumn("shard", F.pmod(F.xxhash64(F.coalesce("id", F.length("bytes"))), F.lit(1 + size // IN_SHARD)))
 
-    def cut(mine: pa.Table, lent: pa.Table) -> pa.Table:
+    def cut(mine: pa.Table, given: pa.Table) -> pa.Table:
         texts = [t or b"" for t in mine.column("bytes").to_pylist()]
-        return pa.table([mine.column("row"), _cut(texts, mine.column("id").to_pylist(), lent).cast(pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))], ["row", "found"])
+        return pa.table([mine.column("row"), _cut(texts, mine.column("id").to_pylist(), given).cast(pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))], ["row", "found"])
 
     schema = T.StructType([packed.schema["row"], T.StructField("found", T.StructType.fromDDL(ADDED))])
     return packed.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(cut, schema).select("row.*", "found.*")

@@ -23,8 +23,9 @@ def brute(rows):
     return sorted(found, key=str)
 
 
-@pytest.mark.parametrize("in_automaton", [150_000, 40])
-def test_cuts_equal_brute_force(spark, monkeypatch, in_automaton):
+@pytest.mark.parametrize(("in_automaton", "in_piece"), [(1_500_000, 4_096), (100, 15)])
+def test_cuts_equal_brute_force(spark, monkeypatch, in_automaton, in_piece):
+    monkeypatch.setattr(passages, "IN_PIECE", in_piece)
     monkeypatch.setattr(passages, "IN_AUTOMATON", in_automaton)
     monkeypatch.setattr(passages, "IN_SHARD", 4_000)
     rng = random.Random(6)
@@ -39,6 +40,9 @@ def test_cuts_equal_brute_force(spark, monkeypatch, in_automaton):
             parts += [passage[start : rng.randint(start, len(passage))], [rng.choice(words) for _ in range(rng.randint(0, 9))]]
         rows.append((rng.randint(-50, 500), rng.choice([" ", "\n", " \t "]).join(w for p in parts for w in p)))
     rows += [(1_000, "same " * 40), (1_001, "same " * 30), (None, rows[0][1]), (None, None), (7, None), (8, ""), (9, " \n"), *rows[:5]]
+    # The first has all runs of 13 words of the second, but not in a row.
+    numbers = [str(n) for n in range(40)]
+    rows += [(600, " ".join([*numbers[:20], "x", *numbers[8:]])), (601, " ".join(numbers))]
     docs = spark.createDataFrame([(*r, "old", "x", 1) for r in rows], "doc_id long, text string, kept string, shard string, row int")
     cut = passages.cut_borrowed(docs)
     assert cut.columns == ["doc_id", "text", "shard", "row", "n_words", "n_removed", "kept"]
