@@ -2,18 +2,20 @@
 
 One run builds, in order: trials and trial status (replaced), referrers,
 referrals and credits (new keys appended), checks the keys of the four keyed
-outputs, and appends the ledger deltas. A failed key check stops the run
-before the ledger, so nothing is paid from a broken table. Every table is read
-back from storage before later steps use it, which cuts lineage and lets a
-stopped run resume where it stopped.
+outputs, and appends the ledger deltas. It is one transaction: its tables and its
+log row are published together, so a run that fails or is stopped anywhere leaves
+all tables as they were, and nothing is paid from a broken one. Every table is read
+back from storage before later steps use it, which cuts lineage.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,21 +126,40 @@ def build_trial_status(sources: Sources, config: RunConfig, trials: DataFrame, v
     return qualify_trials(trials, versions, sources.invoices, config.min_subtotal, config.months, config.recency)
 
 
-def _earlier_ledger(store: TableStore, run_ts: _dt.datetime) -> DataFrame | None:
-    """The ledger as it stood before the run at ``run_ts``.
-
-    Refuses a run time that is not later than every other run's. Rows of the
-    same run are left over from a stop before it was logged; the run then adds
-    what is missing.
-    """
+def _refuse_past(store: TableStore, run_ts: _dt.datetime) -> None:
+    """Raise unless the run time is later than every ledger row."""
     ledger = store.read("ledger")
-    if ledger is None:
-        return None
-    own = F.col("row_load_date_time") == utc_instant(run_ts)
-    found = ledger.agg(F.count_if(F.col("row_load_date_time") > utc_instant(run_ts)).alias("later"), F.count_if(own).alias("own")).first()
-    if found["later"] or (found["own"] and run_ts.replace(tzinfo=None) in completed_runs(store)):
+    if ledger is not None and not ledger.where(F.col("row_load_date_time") >= utc_instant(run_ts)).isEmpty():
         raise RunTimeError(f"run time {run_ts} is not later than every ledger row")
-    return ledger.where(~own)
+
+
+@contextmanager
+def _logged_run(store: TableStore, run_ts: _dt.datetime) -> Iterator[RunReport]:
+    """Publish a run's tables and its log row together; of a run that fails, only the log row."""
+    report = RunReport(run_ts)
+    try:
+        with store.transaction():
+            _refuse_past(store, run_ts)
+            yield report
+            _log_run(store, report, "success")
+    except Exception:
+        _log_run(store, RunReport(run_ts), "failed")
+        raise
+
+
+def _rules(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    if sources.rules_checked:
+        return sources.point_rules, sources.credit_tiers
+    return validate_rules(sources.point_rules, sources.credit_tiers)
+
+
+def _add_to_ledger(store: TableStore, report: RunReport) -> None:
+    """Check the keys of all outputs, then append what rose since each referrer's latest ledger row."""
+    failed = output_key_checks(store).where(~F.col("passed")).collect()
+    if failed:
+        raise KeyCheckError("key checks failed: " + ", ".join(f"{r.table_name}.{r.key_column} {r.check}" for r in failed))
+    deltas = ledger_deltas(*map(store.read, ("referrers", "referrals", "credits", "ledger")), report.run_ts)
+    report.added["ledger"] = store.append_new("ledger", deltas, INCREMENTAL_KEYS["ledger"]).rows_added
 
 
 def run_daily(
@@ -150,55 +171,47 @@ def run_daily(
 ) -> RunReport:
     """One daily reward run over ``sources`` into ``store`` at ``run_ts`` (UTC).
 
+    Refused before it writes if the ledger has a row of that time or later.
     Sources from ``prepare_runs`` carry derived tables shared by a series of
     runs; the results are the same as from the raw sources.
     """
-    spark = store.spark
-    report = RunReport(run_ts)
-    if sources.rules_checked:
-        point_rules, tiers = sources.point_rules, sources.credit_tiers
-    else:
-        point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
-
-    trials = store.replace("trials", build_trials(sources, config), REPLACED_KEYS["trials"])
-    report.trials = store.last_rows
-    status = store.replace("trial_status", build_trial_status(sources, config, trials), REPLACED_KEYS["trial_status"])
-
-    report.added["referrers"] = store.append_new("referrers", register_referrers(trials, run_ts), INCREMENTAL_KEYS["referrers"]).rows_added
-    report.added["referrals"] = store.append_new(
-        "referrals", award_points(status, point_rules, run_ts), INCREMENTAL_KEYS["referrals"]
-    ).rows_added
-    if stop_after == "referrals":
-        raise RunStopped("stopped after the referrals append")
-
-    referrers, referrals = store.read("referrers"), store.read("referrals")
-    report.added["credits"] = store.append_new(
-        "credits", award_credits(referrers, referrals, tiers, run_ts), INCREMENTAL_KEYS["credits"]
-    ).rows_added
+    with _logged_run(store, run_ts) as report:
+        point_rules, tiers = _rules(sources)
+        trials = store.replace("trials", build_trials(sources, config), REPLACED_KEYS["trials"])
+        report.trials = store.last_rows
+        status = store.replace("trial_status", build_trial_status(sources, config, trials), REPLACED_KEYS["trial_status"])
+
+        def append(name: str, candidates: DataFrame) -> None:
+            report.added[name] = store.append_new(name, candidates, INCREMENTAL_KEYS[name]).rows_added
+
+        append("referrers", register_referrers(trials, run_ts))
+        append("referrals", award_points(status, point_rules, run_ts))
+        if stop_after == "referrals":
+            raise RunStopped("stopped after the referrals append")
+        append("credits", award_credits(store.read("referrers"), store.read("referrals"), tiers, run_ts))
+        _add_to_ledger(store, report)
+    return report
 
-    failed = output_key_checks(store).where(~F.col("passed")).collect()
-    if failed:
-        _log_run(spark, store, report, "failed")
-        raise KeyCheckError("key checks failed: " + ", ".join(f"{r.table_name}.{r.key_column} {r.check}" for r in failed))
 
-    ledger = _earlier_ledger(store, run_ts)
-    deltas = ledger_deltas(referrers, referrals, store.read("credits"), ledger, run_ts)
-    report.added["ledger"] = store.append_new("ledger", deltas, INCREMENTAL_KEYS["ledger"]).rows_added
-    _log_run(spark, store, report, "success")
+def reprice(sources: Sources, store: TableStore, run_ts: _dt.datetime, config: RunConfig = RunConfig()) -> RunReport:
+    """A run that applies the present rules to past awards too.
+
+    Referrers, referrals and credits are rebuilt from all sources. The ledger keeps
+    its rows and gains one for each referrer of whom a total rose; totals that
+    fell stay as they were paid.
+    """
+    with _logged_run(store, run_ts) as report:
+        full_refresh(sources, store, run_ts, [t for t in RUN_TABLES if t not in store.protected], config)
+        report.trials = store.count("trials")
+        report.added.update({name: store.count(name) for name in INCREMENTAL_KEYS if name != "ledger"})
+        _add_to_ledger(store, report)
     return report
 
 
-def _log_run(spark: SparkSession, store: TableStore, report: RunReport, status: str) -> None:
-    row = (
-        report.run_ts.replace(tzinfo=_dt.timezone.utc),
-        status,
-        report.trials,
-        report.added.get("referrers"),
-        report.added.get("referrals"),
-        report.added.get("credits"),
-        report.added.get("ledger"),
-    )
-    store.append("run_log", spark.createDataFrame([row], RUN_LOG_SCHEMA))
+def _log_run(store: TableStore, report: RunReport, status: str) -> None:
+    added = [report.added.get(name, 0) for name in INCREMENTAL_KEYS]
+    row = (report.run_ts.replace(tzinfo=_dt.timezone.utc), status, report.trials, *added)
+    store.append("run_log", store.spark.createDataFrame([row], RUN_LOG_SCHEMA))
 
 
 def full_refresh(sources: Sources, store: TableStore, run_ts: _dt.datetime, tables: list[str], config: RunConfig = RunConfig()) -> dict[str, bool]:
@@ -316,8 +329,8 @@ def run_pipeline(
 ) -> PipelineReport:
     """The whole daily job: build and check every table, then deliver pending payouts.
 
-    Delivery runs only after a run that passed its key checks; a failed check
-    raises before the ledger, so nothing is sent from a broken table.
+    Delivery runs only after a run that was published; one that fails raises first,
+    so nothing is sent from a broken table.
     """
     from refpay.operators.payouts import BATCH_AFFILIATES, deliver
 

@@ -1,17 +1,20 @@
-"""Parquet tables of the reward job, written so that a run is safe to repeat.
-
-Replaced tables are overwritten from their inputs. Incremental tables only
-gain rows whose key is not stored yet: the new rows are computed once into a
-staging folder, their keys are checked there, and only then are they appended in
-one write, so a failed check publishes nothing.
-A run stopped between tables resumes by adding only the missing rows.
-Protected tables refuse a full rebuild.
+"""Parquet tables of the reward job, published together or not at all.
+
+A table is a list of folders that are written once and never changed. A manifest names
+the folders of every table; adding one row to it publishes all that a
+transaction wrote at once. Whatever fails before leaves the published tables as
+they were, and its files are never read.
+
+Incremental tables only gain rows whose key is not stored yet: the new rows are
+written once, their keys are checked there, and exactly these files are published.
+Protected tables refuse a full rebuild. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -45,26 +48,67 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> dict[str, int]:
     return {"not_null": int(stats["not_null"]), "unique": int(stats["unique"]), "rows": int(stats["rows"])}
 
 
+#: Folders of a table after which it is written anew as one.
+MOST_FOLDERS = 100
+
+
 class TableStore:
-    """A folder of Parquet tables, one sub-folder per table."""
+    """A folder of Parquet tables with one manifest."""
 
     def __init__(self, spark: SparkSession, root: str, protected: Sequence[str] = ("ledger",)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.protected = frozenset(protected)
         self.last_rows = 0
+        self._open: dict[str, list[str]] | None = None
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def read(self, name: str) -> DataFrame | None:
-        """The stored table, or None if it was never written."""
+    def _published(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of the latest manifest row, and the folders of each table that it names."""
         try:
-            return self.spark.read.parquet(self.path(name))
+            rows = self.spark.read.schema("version long, tables map<string, array<string>>").parquet(f"{self.root}/_manifest")
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+            if "PATH_NOT_FOUND" in str(err):
+                return 0, {}
             raise
+        last = rows.orderBy(F.desc("version")).first()
+        return (last["version"], last["tables"]) if last else (0, {})
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish everything written inside at its end, or nothing if it fails; inner ones join the outer one.
+
+        Reads inside see what was written so far.
+        """
+        if self._open is not None:
+            yield
+            return
+        version, tables = self._published()
+        self._open = dict(tables)
+        try:
+            yield
+            if self._open != tables:
+                row = self.spark.createDataFrame([(version + 1, self._open)], "version long, tables map<string, array<string>>")
+                # One row makes one file, which appears by a single rename.
+                row.coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
+        finally:
+            self._open = None
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _add(self, name: str, folder: str) -> None:
+        """Add a folder to a table of the open transaction."""
+        folders = [*self._open.get(name, []), folder]
+        self._open[name] = folders
+        if len(folders) > MOST_FOLDERS:
+            self._open[name] = [self._write(name, self.read(name))]
+
+    def read(self, name: str) -> DataFrame | None:
+        """The stored table, or None if it was never written."""
+        tables = self._published()[1] if self._open is None else self._open
+        return self.spark.read.parquet(*(f"{self.root}/{folder}" for folder in tables[name])) if name in tables else None
 
     def exists(self, name: str) -> bool:
         return self.read(name) is not None
@@ -74,33 +118,35 @@ class TableStore:
         return 0 if df is None else df.count()
 
     def replace(self, name: str, df: DataFrame, key: Sequence[str] | None = None, full_refresh: bool = False) -> DataFrame:
-        """Overwrite a table from its inputs, then fail the run if ``key`` is broken.
+        """Put new rows in place of a table's, unless their ``key`` is broken.
 
         A protected table refuses a full rebuild before anything is written.
         """
-        if full_refresh and name in self.protected and self.exists(name):
-            raise RefreshRefused(f"{name} may not be rebuilt; exclude it from the full refresh")
-        df.write.mode("overwrite").parquet(self.path(name))
-        stored = self.spark.read.parquet(self.path(name))
-        if key is not None:
-            self.last_rows = self._check(name, stored, key)["rows"]
+        with self.transaction():
+            if full_refresh and name in self.protected and name in self._open:
+                raise RefreshRefused(f"{name} may not be rebuilt; exclude it from the full refresh")
+            folder = self._write(name, df)
+            stored = self.spark.read.parquet(f"{self.root}/{folder}")
+            if key is not None:
+                self.last_rows = self._check(name, stored, key)["rows"]
+            self._open[name] = [folder]
         return stored
 
     def append_new(self, name: str, candidates: DataFrame, key: Sequence[str]) -> AppendResult:
         """Append the candidates whose key is not stored yet; their keys must be unique and non-NULL."""
-        existing = self.read(name)
-        new = candidates if existing is None else candidates.join(existing.select(*key), list(key), "left_anti")
-        staged = f"{self.root}/_staged/{name}-{uuid.uuid4().hex[:12]}"
-        new.write.parquet(staged)
-        new = self.spark.read.parquet(staged)
-        stats = self._check(name, new, key)
-        if stats["rows"] or existing is None:
-            new.write.mode("append").parquet(self.path(name))
+        with self.transaction():
+            existing = self.read(name)
+            new = candidates if existing is None else candidates.join(existing.select(*key), list(key), "left_anti")
+            folder = self._write(name, new)
+            stats = self._check(name, self.spark.read.parquet(f"{self.root}/{folder}"), key)
+            if stats["rows"] or existing is None:
+                self._add(name, folder)
         return AppendResult(name, stats["rows"])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows as they are (run logs, acknowledgements)."""
-        rows.write.mode("append").parquet(self.path(name))
+        with self.transaction():
+            self._add(name, self._write(name, rows))
 
     def refresh_incremental(self, name: str, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
         """Rebuild an incremental table from scratch, unless it is protected."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from refpay.functions.payload import affiliate_text, has_purchase_object, is_valid_json
 from refpay.functions.time import local_hour, round_half_up_tenths
 from refpay.operators.components import connected_components
-from refpay.plans.daily import completed_runs, run_daily
-from refpay.plans.store import TableStore
+from refpay.plans.daily import RUN_TABLES, RunTimeError, completed_runs, run_daily, visible_as_of
+from refpay.plans.store import KeyCheckError, TableStore
 from refpay.session import scratch_store_path
 from refpay.sources.rules import RuleError, read_rule_files, validate_rules
 from refpay.sources.tables import load_sources
@@ -59,14 +59,38 @@ def test_rules_from_files(spark, tmp_path):
             read_rule_files(spark, str(tmp_path / "f.csv"), str(tmp_path / "t.csv"))
 
 
-def test_a_run_stopped_before_its_log_entry_is_finished(spark, sf_dir, monkeypatch):
+def test_a_run_stopped_before_its_log_entry_leaves_nothing(spark, sf_dir, monkeypatch):
     store, run_ts = TableStore(spark, scratch_store_path(spark, "stopped")), dt.datetime(2025, 7, 2, 5)
     sources = load_sources(spark, sf_dir)
     with monkeypatch.context() as stopped:
         stopped.setattr("refpay.plans.daily._log_run", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             run_daily(sources, store, run_ts)
-    before = sorted(map(tuple, store.read("ledger").collect()))
-    assert run_daily(sources, store, run_ts).added["ledger"] == 0
-    assert before and sorted(map(tuple, store.read("ledger").collect())) == before
+    assert not any(map(store.exists, [*RUN_TABLES, "run_log"]))
+    added = run_daily(sources, store, run_ts).added["ledger"]
+    assert added == store.count("ledger") > 0
     assert completed_runs(store) == {run_ts}
+
+
+def test_a_refused_run_changes_no_table_and_is_logged(spark, sf_dir):
+    store, sources = TableStore(spark, scratch_store_path(spark, "refused")), load_sources(spark, sf_dir)
+    run_daily(visible_as_of(sources, dt.datetime(2024, 1, 1)), store, dt.datetime(2025, 7, 2, 5))
+    before = {name: sorted(map(str, store.read(name).collect())) for name in RUN_TABLES}
+    for run_ts in (dt.datetime(2025, 7, 2, 5), dt.datetime(2025, 7, 1, 5)):
+        with pytest.raises(RunTimeError):
+            run_daily(sources, store, run_ts)
+    twice = sources.with_(point_rules=sources.point_rules.union(sources.point_rules), rules_checked=True)
+    with pytest.raises(KeyCheckError):
+        run_daily(twice, store, dt.datetime(2025, 7, 3, 5))
+    assert {name: sorted(map(str, store.read(name).collect())) for name in RUN_TABLES} == before
+    log = [tuple(r) for r in store.read("run_log").select("status", "ledger_added").collect()]
+    assert log.count(("failed", 0)) == 3 and ("success", len(before["ledger"])) in log and len(log) == 4
+
+
+def test_a_table_of_many_folders_becomes_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("refpay.plans.store.MOST_FOLDERS", 3)
+    store = TableStore(spark, str(tmp_path))
+    for n in range(5):
+        store.append_new("t", spark.range(n + 1), ["id"])
+    assert sorted(r["id"] for r in store.read("t").collect()) == list(range(5))
+    assert len(store._published()[1]["t"]) == 2
