@@ -41,14 +41,26 @@ def test_fingerprints_follow_the_next_document(docs):
     assert fingerprints.compare_with_edits(docs).count() == docs.count()
 
 
-def test_fill_reaches_what_can_be_reached():
+def test_fill_comes_as_close_as_can_be(monkeypatch):
     rng = random.Random(5)
-    for _ in range(200):
-        lengths = np.array(rng.sample(range(1, 30), 4))
-        counts = np.array([rng.randint(1, 4) for _ in lengths])
-        budget = rng.randint(0, int(lengths @ counts))
+    for case in range(400):
+        monkeypatch.setattr(mixing, "FIRST_ROOM", rng.choice([8, 64, 4_096]))
+        lengths = np.array(rng.sample(range(1, 60), rng.randint(1, 5)))
+        counts = np.array([rng.randint(1, 6) for _ in lengths])
+        budget = rng.randint(0, int(lengths @ counts) + 5)
         took = mixing.fill(budget, lengths, counts)
-        assert (0 <= took).all() and (took <= counts).all() and budget - lengths.max() < took @ lengths <= budget
+        sums = {0}
+        for n in np.repeat(lengths, counts).tolist():
+            sums |= {s + n for s in sums}
+        assert (0 <= took).all() and (took <= counts).all() and took @ lengths == max(s for s in sums if s <= budget)
+
+
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None if k % 2 else 7, prose(k, 20 + k % 9), "a", "clash", k) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies string, number int")
+    taken = mixing.mixed(docs)
+    words = sum(len(r["text"].split()) for r in taken.collect())
+    assert taken.columns == docs.columns and abs(words - 1.5 * sum(len(r[1].split()) for r in rows)) < 1
 
 
 def test_mix_is_repeatable_and_bounded(docs):
