@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from refpay.llm import bpe, language, mixing, near_duplicates, suffix_dedup
 from refpay.llm.queries import read_tokenizer
+from refpay.llm.rows import numbered
+from refpay.llm.text import in_small_batches
 from refpay.session import scratch_store_path
 
 
@@ -21,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     If no document has a ``lang``, there is nothing to learn from, and it stays null.
     """
+    in_small_batches(spark)
     net = language.train_on(docs, F.col("doc_id").isNotNull())
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -31,32 +34,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicates, documents that share four fifths of their runs of five words, keep the one of least id.
 
-    Ids may be missing or repeated, so rows are told apart by a key of their own. It
-    is stored with them, as it could differ when computed again.
+    Ids may be missing or repeated, so rows are told apart by numbers of their own.
+    Null and blank texts are nobody's copies and stay.
     """
-    path = scratch_store_path(spark, "corpus-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = near_duplicates.find_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    first = members.groupBy("component_id").agg(least["_row"].alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    others = members.join(first, "component_id").where("_row != _first").select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    in_small_batches(spark)
+    rows = numbered(docs)
+    groups = near_duplicates.find_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number"))
+    first = members.groupBy("component_id").agg(least["number"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(first, "component_id").where("number != first").select("number")
+    return rows.join(others, "number", "left_anti").select("row.*")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take strings of 400 bytes that occur more than once out of the texts, and count the characters anew."""
+    """Take strings of 400 bytes that occur more than once out of the texts, and count the characters anew; null texts stay null."""
+    in_small_batches(spark)
     return suffix_dedup.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents in part, once or twice, until each source has its share of the mix."""
+    """Take documents in part, once or twice, until each source has its share of the mix; those without words, null texts among them, are left out."""
     return mixing.mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts as token ids, and decode them again for reading."""
+    """Encode the texts as token ids, and decode them again for reading; a null text counts as empty."""
+    in_small_batches(spark)
     return bpe.encode(docs, read_tokenizer())
 
 
