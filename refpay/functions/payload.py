@@ -42,6 +42,11 @@ def mentions_affiliate(raw: Column) -> Column:
     return raw.contains(AFFILIATE_MARK)
 
 
+def names_affiliate_key(raw: Column) -> Column:
+    """The looser production filter: ``affiliate``, any one character, then ``id``, so ``affiliate-id`` passes too."""
+    return raw.like("%affiliate_id%")
+
+
 def referrer_by_position(raw: Column, position: int = 3) -> Column:
     """The production rule: the piece at ``position`` of the text split on double quotes.
 

@@ -16,6 +16,7 @@ from refpay.functions.keys import surrogate_key
 from refpay.functions.payload import (
     affiliate_text,
     mentions_affiliate,
+    names_affiliate_key,
     payload_subscription_id,
     referrer_by_position,
     referrer_in_text,
@@ -51,29 +52,45 @@ def attributed_orders(
     UTC), referrer_id, json, then the order columns named in ``keep``. Exact
     copies are kept; callers that count orders dedupe by id.
     """
-    if extract == "position":
-        referrer = referrer_by_position(F.col("_raw"))
-    elif extract == "key":
-        referrer = referrer_in_text(F.col("_raw"))
-    else:
-        raise ValueError(f"unknown referrer extraction {extract!r}")
+    return with_referrer(affiliate_orders(orders, funnel_id, shift, normalize, keep), extract)
+
+
+def affiliate_orders(
+    orders: DataFrame,
+    funnel_id: str | int = REWARDED_FUNNEL,
+    shift: int = LOCAL_TO_UTC_HOURS,
+    normalize: Callable[[Column], Column] = normalize_email,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Funnel orders whose payload names the affiliate key, with that field's text as ``affiliate``.
+
+    Every way to read the referrer starts from these rows, so payloads are parsed once for all.
+    """
     scanned = orders.where(F.col("funnel_id") == F.lit(str(funnel_id))).select("id", "email", "dt", "json", *keep)
     return (
         with_computed(scanned, _raw=affiliate_text(F.col("json")))
-        .where(mentions_affiliate(F.col("_raw")))
+        .where(names_affiliate_key(F.col("_raw")))
         .select(
             F.col("id").alias("id_tracking_order"),
             normalize(F.col("email")).alias("email"),
             F.col("email").alias("email_orig"),
             shift_hours(F.col("dt"), shift).alias("dt"),
-            referrer.alias("referrer_id"),
+            F.col("_raw").alias("affiliate"),
             F.col("json"),
             *keep,
         )
-        .where(F.col("referrer_id").isNotNull())
     )
 
 
+def with_referrer(rows: DataFrame, extract: str = "position") -> DataFrame:
+    """``affiliate_orders`` with the referrer in place of the affiliate text, by ``position`` or ``key``; those without one go."""
+    ways = {"position": referrer_by_position, "key": referrer_in_text}
+    if extract not in ways:
+        raise ValueError(f"unknown referrer extraction {extract!r}")
+    named = rows.withColumn("affiliate", ways[extract](F.col("affiliate"))).withColumnRenamed("affiliate", "referrer_id")
+    return named.where(F.col("referrer_id").isNotNull())
+
+
 def first_touch(attributed: DataFrame) -> DataFrame:
     """One row per email: the earliest order by (dt, id).
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refpay.functions.keys import surrogate_key
+from refpay.operators.qualification import MIN_SUBTOTAL, qualifying_invoices
 from refpay.operators.rewards import run_time
 
 LEDGER_COLUMNS = [
@@ -94,6 +95,26 @@ def ledger_deltas(
     return rows.where((F.col("credits") > 0) | (F.col("points") > 0))
 
 
+def audit_trail(referrals: DataFrame, ledger: DataFrame, invoices: DataFrame, min_subtotal: int = MIN_SUBTOTAL) -> DataFrame:
+    """Per rewarded order: the ledger row that first counted it, and the invoice that qualified it.
+
+    ledger_time is that of the referrer's next ledger row, at the time of the award
+    or later; NULL if none has been written yet. invoice_id is the qualifying
+    invoice with the earliest due date (unknown ones last), then the lowest id.
+
+    A referrer's awards are first collapsed to their few distinct times, so one with
+    a large share of all awards is no hot key.
+    """
+    times = referrals.select("referrer_id", "row_load_date_time", F.lit(None).cast("timestamp").alias("written")).distinct()
+    written = ledger.select("referrer_id", "row_load_date_time", F.col("row_load_date_time").alias("written")).distinct()
+    # At equal times the ledger row comes last, so that it counts for the awards of its own run.
+    onward = Window.partitionBy("referrer_id").orderBy("row_load_date_time", F.col("written").isNotNull()).rowsBetween(0, Window.unboundedFollowing)
+    following = times.unionByName(written).withColumn("ledger_time", F.first("written", ignorenulls=True).over(onward)).where("written is null")
+    good = qualifying_invoices(invoices, min_subtotal).groupBy("subscription_id").agg(F.min(F.struct(F.col("due_date").isNull().alias("undated"), "due_date", "id"))["id"].alias("invoice_id"))
+    awarded = referrals.join(following.select("referrer_id", "row_load_date_time", "ledger_time"), ["referrer_id", "row_load_date_time"], "left")
+    return awarded.join(good, awarded["subscription_id_mm"] == good["subscription_id"], "left").select("id_tracking_order", "referrer_id", "points", "ledger_time", "invoice_id")
+
+
 def ledger_run_totals(ledger: DataFrame) -> DataFrame:
     """Per run: affiliates with a ledger row, summed credit and point deltas (NULL as 0).
 

@@ -9,6 +9,8 @@ the id travels with the request so the receiver can drop repeats.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -107,7 +109,7 @@ Transport = Callable[[str, str], int]
 
 
 def send_batches(bodies: DataFrame, transport: Transport) -> DataFrame:
-    """Send each (batch_id, body) through ``transport`` on the executors; returns the status per batch.
+    """Send each (batch_id, body) through ``transport`` on the executors; returns the status per batch and the body's digest.
 
     ``transport(batch_id, body)`` returns an HTTP-like status; only 200
     acknowledges. It must be picklable, as it runs inside Python workers.
@@ -116,43 +118,66 @@ def send_batches(bodies: DataFrame, transport: Transport) -> DataFrame:
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             statuses = [int(transport(b, body)) for b, body in zip(part["batch_id"], part["body"])]
-            yield pd.DataFrame({"batch_id": part["batch_id"], "status": statuses})
+            digests = [hashlib.sha256(body.encode()).hexdigest() for body in part["body"]]
+            yield pd.DataFrame({"batch_id": part["batch_id"], "status": statuses, "body_sha256": digests})
 
-    return bodies.mapInPandas(send, "batch_id string, status int")
+    return bodies.mapInPandas(send, "batch_id string, status int, body_sha256 string")
 
 
 class DeliveryError(RuntimeError):
     """Some batches were not acknowledged."""
 
 
-def deliver(store, transport: Transport, run_ts: _dt.datetime, batch_size: int = BATCH_AFFILIATES) -> int:
-    """Deliver pending payouts in stored batches and record acknowledged ledger keys.
-
-    Batches still unacknowledged from an earlier attempt are resent unchanged;
-    new pending rows form new batches, stored before sending. Successful
-    batches are acknowledged even when others fail, then the failure is
-    raised. Returns the number of ledger keys acknowledged.
-    """
-    ledger = store.read("ledger")
+def store_batches(store, batch_size: int = BATCH_AFFILIATES) -> None:
+    """Put the ledger rows that are in no batch yet into new stored batches."""
+    ledger, stored = store.read("ledger"), store.read("payout_batches")
     if ledger is None:
-        return 0
-    applied = store.read("applied")
-    stored = store.read("payout_batches")
-    open_rows = pending_rows(ledger, applied).select("pk", F.col("referrer_id").alias("affiliate_code"))
-    fresh = (open_rows if stored is None else open_rows.join(stored.select("pk"), "pk", "left_anti")).checkpoint()
+        return
+    rows = pending_rows(ledger, store.read("applied")).select("pk", F.col("referrer_id").alias("affiliate_code"))
+    fresh = (rows if stored is None else rows.join(stored.select("pk"), "pk", "left_anti")).checkpoint()
     if not fresh.isEmpty():
         store.append("payout_batches", payout_batches(fresh, batch_size))
-    stored = store.read("payout_batches")
-    unsent = stored.join(pending_rows(ledger, applied).select("pk"), "pk", "left_semi")
+
+
+def send_stored(store, transport: Transport, run_ts: _dt.datetime) -> int:
+    """Send every stored batch that is not acknowledged; see ``deliver``."""
+    ledger, stored = store.read("ledger"), store.read("payout_batches")
+    if ledger is None or stored is None:
+        return 0
+    unsent = stored.join(pending_rows(ledger, store.read("applied")).select("pk"), "pk", "left_semi")
     if unsent.isEmpty():
         return 0
-    results = send_batches(batch_bodies(unsent, ledger), transport).checkpoint()
-    ok = results.where(F.col("status") == 200).select("batch_id")
-    acked = unsent.join(ok, "batch_id", "left_semi").select("pk", utc_instant(run_ts).alias("row_load_date_time")).checkpoint()
-    n = acked.count()
-    if n:
-        store.append("applied", acked)
-    failed = results.where(F.col("status") != 200).count()
+    attempt = uuid.uuid4().hex
+    # Writing the log is what sends, so every answer is stored before anything depends on it.
+    sent = send_batches(batch_bodies(unsent, ledger), transport)
+    store.append("payout_sends", sent.select(F.lit(attempt).alias("attempt"), "*", utc_instant(run_ts).alias("sent_at")))
+    results = store.read("payout_sends").where(F.col("attempt") == attempt)
+    accepted = results.where("status = 200").select("batch_id")
+    before = store.count("applied")
+    store.append("applied", unsent.join(accepted, "batch_id", "left_semi").select("pk", utc_instant(run_ts).alias("row_load_date_time")))
+    failed = results.where("status != 200").count()
     if failed:
         raise DeliveryError(f"{failed} payout batches were not acknowledged")
-    return n
+    return store.count("applied") - before
+
+
+def deliver(store, transport: Transport, run_ts: _dt.datetime, batch_size: int = BATCH_AFFILIATES) -> int:
+    """Deliver pending payouts in stored batches and record acknowledged ledger keys.
+
+    Batches still unacknowledged from an earlier attempt are resent unchanged;
+    new pending rows form new batches, stored before sending. Every attempt is
+    logged in ``payout_sends`` with the answer and a digest of the body. Successful
+    batches are acknowledged even when others fail, then the failure is
+    raised. Returns the number of ledger keys acknowledged.
+    """
+    store_batches(store, batch_size)
+    return send_stored(store, transport, run_ts)
+
+
+def delivery_report(store) -> DataFrame:
+    """Per ledger row in a batch: how often the batch was sent, in how many different bodies, and the body's figures for the affiliate."""
+    ledger, batches = store.read("ledger"), store.read("payout_batches")
+    sends = store.read("payout_sends").groupBy("batch_id").agg(F.count("*").alias("sends"), F.count_distinct("body_sha256").alias("bodies"))
+    figures = pending_payouts(ledger.join(batches.select("pk", "batch_id"), "pk"), by=["batch_id"])
+    figures = figures.select("batch_id", "affiliate_code", F.col("credits").alias("credits_sent"), F.col("points").alias("points_sent"))
+    return batches.join(sends, "batch_id").join(figures, ["batch_id", "affiliate_code"]).drop("affiliate_code")

@@ -110,13 +110,18 @@ def prior_subscription(
     return t.join(spans, cond, "left_semi").select("id_tracking_order")
 
 
+def qualifying_invoices(invoices: DataFrame, min_subtotal: int = MIN_SUBTOTAL, status: str = PAID_STATUS) -> DataFrame:
+    """Invoices of a subscription that are paid and above the threshold."""
+    good = (F.col("status") == F.lit(status)) & (F.col("subtotal") > F.lit(min_subtotal))
+    return invoices.where(good & F.col("subscription_id").isNotNull())
+
+
 def paid_invoices_by_subscription(
     invoices: DataFrame, min_subtotal: int = MIN_SUBTOTAL, status: str = PAID_STATUS
 ) -> DataFrame:
     """Per subscription: earliest due date and number of qualifying paid invoices."""
     return (
-        invoices.where((F.col("status") == F.lit(status)) & (F.col("subtotal") > F.lit(min_subtotal)))
-        .where(F.col("subscription_id").isNotNull())
+        qualifying_invoices(invoices, min_subtotal, status)
         .groupBy("subscription_id")
         .agg(F.min("due_date").alias("first_paid"), F.count("*").alias("n_paid"))
     )

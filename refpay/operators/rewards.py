@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from refpay.functions.keys import surrogate_key
 from refpay.functions.time import utc_instant
+from refpay.operators.qualification import MIN_SUBTOTAL, qualifying_invoices
 
 
 def run_time(run_ts: _dt.datetime):
@@ -53,6 +54,30 @@ def tiers_reached(totals: DataFrame, credit_tiers: DataFrame) -> DataFrame:
     )
 
 
+def refund_exposure(referrals: DataFrame, invoices: DataFrame, refunds: DataFrame, credit_tiers: DataFrame, min_subtotal: int = MIN_SUBTOTAL) -> DataFrame:
+    """Per referrer: how many of its points and credits rest on payments refunded since.
+
+    ``refunds`` (invoice_id, refunded) has what was paid back of invoices. A referral is
+    refunded when what remains of no invoice of its subscription qualifies any
+    more. points_kept and credits_kept are what the other referrals alone would
+    have earned; rewards themselves are never taken back.
+    """
+    back = refunds.groupBy("invoice_id").agg(F.sum("refunded").alias("_back"))
+    net = invoices.join(back, invoices["id"] == back["invoice_id"], "left").withColumn("subtotal", F.col("subtotal") - F.coalesce("_back", F.lit(0)))
+    paid = qualifying_invoices(net, min_subtotal).select(F.col("subscription_id").alias("_paid")).distinct()
+    kept = F.col("_paid").isNotNull()
+    totals = referrals.join(paid, referrals["subscription_id_mm"] == paid["_paid"], "left").groupBy("referrer_id").agg(
+        F.count("*").alias("referrals"),
+        F.count_if(~kept).alias("refunded"),
+        F.sum("points").alias("points"),
+        F.coalesce(F.sum(F.when(kept, F.col("points"))), F.lit(0)).alias("points_kept"),
+    )
+    tiers = credit_tiers.select(F.col("points").alias("_tier"), F.col("credits").alias("_credits"))
+    reached = totals.join(tiers, F.col("points") >= F.col("_tier"), "left")
+    earned = lambda total: F.coalesce(F.sum(F.when(F.col(total) >= F.col("_tier"), F.col("_credits"))), F.lit(0)).cast("long")
+    return reached.groupBy(*totals.columns).agg(earned("points").alias("credits"), earned("points_kept").alias("credits_kept"))
+
+
 def award_credits(referrers: DataFrame, referrals: DataFrame, credit_tiers: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """One credit row per (referrer, tier) reached; ``points`` is the tier threshold."""
     reached = tiers_reached(referrer_point_totals(referrers, referrals), credit_tiers)

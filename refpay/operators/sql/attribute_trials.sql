@@ -9,7 +9,7 @@ with attributed as (
         json
     from tracking_orders
     where funnel_id = '4417'
-      and contains(case when json_valid(json) then json_extract_string(json, '$.purchase.contact.cart_affiliate_id') end, 'affiliate_id')
+      and case when json_valid(json) then json_extract_string(json, '$.purchase.contact.cart_affiliate_id') end like '%affiliate_id%'
 ),
 ranked as (
     select *, row_number() over (partition by email order by dt, id_tracking_order) as rn

@@ -7,7 +7,7 @@ with attributed as (
         nullif(string_split(case when json_valid(json) then json_extract_string(json, '$.purchase.contact.cart_affiliate_id') end, '"')[4], '') as referrer_id
     from tracking_orders
     where funnel_id = '4417'
-      and contains(case when json_valid(json) then json_extract_string(json, '$.purchase.contact.cart_affiliate_id') end, 'affiliate_id')
+      and case when json_valid(json) then json_extract_string(json, '$.purchase.contact.cart_affiliate_id') end like '%affiliate_id%'
 )
 select email,
     arg_min(referrer_id, (dt, id_tracking_order)) as first_referrer,

@@ -32,13 +32,14 @@ from refpay.plans.daily import (
     RUN_TABLES,
     RunConfig,
     RunStopped,
+    RunTimeError,
     build_trial_status,
     full_refresh,
     output_key_checks,
     run_daily,
     visible_as_of,
 )
-from refpay.plans.replay import FIRST_RUN_TS, SECOND_RUN_TS, first_run_tables, two_day_replay
+from refpay.plans.replay import FIRST_RUN_TS, SECOND_RUN_TS, compare_configs, first_run_tables, two_day_replay
 from refpay.plans.store import TableStore
 from refpay.session import scratch_store_path
 from refpay.sources.rules import load_reward_rules as _load_rules
@@ -286,6 +287,35 @@ def ledger_refresh_guard(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, refused boolean, rows_before bigint, rows_after bigint")
 
 
+# A third run at an earlier time than the second must be refused.
+LATE_RUN_TS = _dt.datetime(2025, 1, 1, 4)
+
+
+def run_summary_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of two daily runs and of a third that comes too late, with the rows that each added."""
+    store = two_day_replay(spark, folder)
+    try:
+        run_daily(_sources(spark, folder), store, LATE_RUN_TS)
+    except RunTimeError:
+        pass
+    return store.read("run_log").drop("trials")
+
+
+def ledger_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """For each order rewarded in two daily runs, the ledger row that counted it and the invoice that qualified it."""
+    store = two_day_replay(spark, folder)
+    return led.audit_trail(store.read("referrals"), store.read("ledger"), read_source(spark, folder, "invoice"))
+
+
+# Corrections of two suspect rules of the reward job.
+RULE_CHANGES = {"referrer_by_key": RunConfig(extract="key"), "recency_lookback": RunConfig(recency="lookback")}
+
+
+def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each affiliate's points and credits in a first run now, and under each correction of a rule."""
+    return compare_configs(_sources(spark, folder), _fresh_store(spark, "rule-changes"), RULE_CHANGES)
+
+
 def check_output_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Key checks of the keyed outputs of one daily run."""
     store = _fresh_store(spark, "keys")

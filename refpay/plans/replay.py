@@ -12,11 +12,12 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from refpay.operators.attribution import attribute_trials
+from refpay.operators.attribution import affiliate_orders, with_referrer
 from refpay.operators.ledger import ledger_deltas
 from refpay.operators.rewards import award_credits, award_points, register_referrers
-from refpay.plans.daily import RunConfig, build_trial_status, prepare_runs, run_daily, visible_as_of
+from refpay.plans.daily import RunConfig, build_trial_status, build_trials, prepare_runs, prepare_versions, run_daily, visible_as_of
 from refpay.plans.store import TableStore
 from refpay.session import scratch_store_path
 from refpay.sources.rules import validate_rules
@@ -59,7 +60,7 @@ def first_run_tables(sources: Sources, run_ts: _dt.datetime = FIRST_RUN_TS, conf
     With nothing stored yet, each incremental table equals its candidates, so
     read-only reports over a first run need no writes.
     """
-    trials = attribute_trials(sources.orders, config.funnel_id, config.shift_hours, extract=config.extract)
+    trials = build_trials(sources, config)
     status = build_trial_status(sources, config, trials)
     referrers = register_referrers(trials, run_ts)
     point_rules, tiers = validate_rules(sources.point_rules, sources.credit_tiers)
@@ -74,3 +75,30 @@ def first_run_tables(sources: Sources, run_ts: _dt.datetime = FIRST_RUN_TS, conf
         "credits": credits,
         "ledger": ledger,
     }
+
+
+def compare_configs(sources: Sources, store: TableStore, changes: dict[str, RunConfig], now: RunConfig = RunConfig()) -> DataFrame:
+    """What each referrer earns in a first run over all data under ``now``, and under each of the changed configurations.
+
+    One row per change and referrer with a trial in either: points_now, credits_now,
+    points_then and credits_then, 0 if there are none. The order feed is read and
+    parsed once for all; the changes may differ in how the referrer is read and in
+    the rules of qualification, not in the funnel or the clock.
+    """
+    shared = store.replace("affiliate_orders", affiliate_orders(sources.orders, now.funnel_id, now.shift_hours))
+    prepared = sources.with_(versions=prepare_versions(sources, store, now))
+
+    def earned(config: RunConfig, when: str) -> DataFrame:
+        tables = first_run_tables(prepared.with_(attributed=with_referrer(shared, config.extract)), config=config)
+        totals = tables["referrers"].select("referrer_id")
+        for table, value in (("referrals", "points"), ("credits", "credits")):
+            sums = tables[table].groupBy("referrer_id").agg(F.sum(value).alias(f"{value}_{when}"))
+            totals = totals.join(sums, "referrer_id", "left")
+        return totals
+
+    # Stored, as every change is compared with it.
+    present = store.replace("earned_now", earned(now, "now"))
+    for change, config in changes.items():
+        both = present.join(earned(config, "then"), "referrer_id", "full").fillna(0)
+        store.append("rule_changes", both.select(F.lit(change).alias("change"), "referrer_id", "points_now", "credits_now", "points_then", "credits_then"))
+    return store.read("rule_changes")
