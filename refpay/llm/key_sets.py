@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refpay.llm.elias_fano import EliasFano
-from refpay.llm.text import slices
+from refpay.llm.text import release_memory, slices
 from refpay.session import scratch_store_path
 
 #: Keys that a task counts before it passes the counts on.
-COUNT_AT_ONCE = 1_500_000
+COUNT_AT_ONCE = 1_000_000
 
 #: Keys of one kind that a task merges at once, on average, repeated ones included.
 KEYS_IN_RANGE = 2_500_000
@@ -123,6 +123,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, ranges: int, also: tuple[str, .
                 if sum(map(len, pending[1])) >= COUNT_AT_ONCE:
                     yield from counted(pending)
         yield from counted(pending)
+        release_memory()
 
     return docs.select("text", *also).mapInArrow(run, "kind int, range int, keys binary, counts binary")
 
@@ -228,7 +229,10 @@ def frequent_keys(docs: DataFrame, keys_of: KeysOf, spacing: float, least: int =
         keys = keys[counts >= least]
         if len(keys):
             save(f"{folder}/{kind}/{part}.arrow", {"bits": bit_table(keys), **as_parts("keys", EliasFano.of(keys, 64))})
-        return pd.DataFrame({"kind": [kind], "range": [part], "keys": [len(keys)]})
+        found = len(keys)
+        del keys, counts
+        release_memory()
+        return pd.DataFrame({"kind": [kind], "range": [part], "keys": [found]})
 
     built = count_keys(docs, keys_of, ranges, also).groupBy("kind", "range").applyInPandas(build, "kind int, range int, keys long").where("keys > 0").collect()
     kinds = len(keys_of(np.zeros(0, np.uint8), np.zeros(1, np.int64), *(np.zeros(0, np.int64) for _ in also)))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refpay.llm.text import slices
+from refpay.llm.text import release_memory, slices
 
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -177,5 +177,6 @@ def identify(docs: DataFrame, net: ByteNet | None) -> DataFrame:
             parts = [net.rate(data, offsets) for _, _, data, offsets in slices(column)]
             best, score = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, int), np.zeros(0))
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
+        release_memory()
 
     return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refpay.llm.text import mix64, slices, word_hashes
+from refpay.llm.text import mix64, release_memory, slices, word_hashes
 from refpay.operators.components import connected_components
 from refpay.session import scratch_store_path
 
@@ -105,6 +105,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
                 kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 ids = batch.column("doc_id").slice(start, end - start).cast(pa.int64())
                 yield pa.record_batch([ids, *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["doc_id", "n_shingles", "digest", "bands", "bits"])
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, _SKETCH)
 
@@ -116,6 +117,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                 found = [(s.tobytes(), parity(s)) for s in shingle_sets(data, offsets, words)]
                 columns = [pa.array(c, k) for c, k in zip(zip(*found), [pa.binary(), pa.list_(pa.int64())])]
                 yield pa.record_batch([batch.column("id").slice(start, end - start), *columns], ["id", "shingles", "parity"])
+        release_memory()
 
     return docs.mapInArrow(run, "id long, shingles binary, parity array<long>")
 
@@ -131,6 +133,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+        release_memory()
 
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("in_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("in_b"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 
 from refpay.llm.elias_fano import EliasFano, pack, unpack
 from refpay.llm.key_sets import as_parts, by_range, count_keys, load, merged, ranges_for, save, sequence, shared_folder
-from refpay.llm.text import mix64, slices, word_hashes
+from refpay.llm.text import mix64, release_memory, slices, word_hashes
 
 ORDER = 3
 
@@ -182,7 +182,10 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
         keys, counts = merged(rows)
         level = {**as_parts("words", EliasFano.of(keys, 64)), "counts": counts} if length == 1 else _level(keys, counts)
         save(f"{folder}/{length}-{part}.arrow", level)
-        return pd.DataFrame({"length": [length], "range": [part], "distinct": [len(keys)], "tokens": [int(counts.sum())]})
+        distinct, tokens = len(keys), int(counts.sum())
+        del keys, counts, level
+        release_memory()
+        return pd.DataFrame({"length": [length], "range": [part], "distinct": [distinct], "tokens": [tokens]})
 
     built = count_keys(docs, lambda data, offsets: ngram_keys(data, offsets, order)[0], ranges).groupBy("kind", "range").applyInPandas(build, "length int, range int, distinct long, tokens long").collect()
     words = [r for r in built if r["length"] == 1]
@@ -196,8 +199,9 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, data, offsets in slices(batch.column("text"), 2 << 20):
+            for start, end, data, offsets in slices(batch.column("text")):
                 ids = batch.column("doc_id").slice(start, end - start).cast(pa.int64())
                 yield pa.record_batch([ids, *map(pa.array, shared.value.rate(data, offsets))], ["doc_id", *names])
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from refpay.llm.elias_fano import EliasFano
 from refpay.llm.key_sets import as_parts, by_range, dealt_keys, frequent_keys, load, ranges_for, restored, save, sequence, shared_folder
-from refpay.llm.text import IS_SPACE, find_words, mix64, slices, word_codes
+from refpay.llm.text import IS_SPACE, find_words, mix64, release_memory, slices, word_codes
 from refpay.session import scratch_store_path
 
 LENGTH = 13
@@ -85,13 +85,17 @@ class _FirstOwners:
                     held = np.flatnonzero(again.holds(keys & mask))
                     keys, owners = keys[held], ids[start + row[held]]
                     yield dealt_keys(*_least(keys, owners, np.zeros(len(keys), bool)), ranges)
+            release_memory()
 
         def build(rows: pd.DataFrame) -> pd.DataFrame:
             part = int(rows["range"].iloc[0])
             keys, owners, several = _least(*restored(rows))
+            found = int(several.sum())
             if several.any():
                 save(f"{folder}/{part}.arrow", {**as_parts("keys", EliasFano.of(keys[several], 64)), "owners": owners[several]})
-            return pd.DataFrame({"range": [part], "keys": [int(several.sum())]})
+            del keys, owners, several
+            release_memory()
+            return pd.DataFrame({"range": [part], "keys": [found]})
 
         owners = docs.select("doc_id", "text").mapInArrow(owned, "range int, keys binary, owners binary, several binary")
         built = owners.groupBy("range").applyInPandas(build, "range int, keys long").where("keys > 0").collect()
@@ -140,6 +144,7 @@ def _exchange(docs: DataFrame, owners: _FirstOwners) -> DataFrame:
                 texts = [data[begin[a] : end[b]].tobytes() for a, b in zip(first, last)]
                 borrower = pa.array(shards[row], pa.int64(), mask=source == ids[row])
                 yield pa.record_batch([pa.array(source), borrower, pa.array(texts, pa.binary())], ["source", "shard", "passage"])
+        release_memory()
 
     return docs.mapInArrow(run, "source long, shard long, passage binary")
 
@@ -250,6 +255,7 @@ def cut_borrowed(docs: DataFrame) -> DataFrame:
     packed = packed.withColumn("shard", F.pmod(F.xxhash64(F.coalesce("id", F.length("bytes"))), F.lit(1 + size // IN_SHARD)))
 
     def cut(mine: pa.Table, given: pa.Table) -> pa.Table:
+        release_memory()
         texts = [t or b"" for t in mine.column("bytes").to_pylist()]
         return pa.table([mine.column("row"), _cut(texts, mine.column("id").to_pylist(), given).cast(pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))], ["row", "found"])
 

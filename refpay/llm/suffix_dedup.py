@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refpay.llm.key_sets import KeySet, frequent_keys
-from refpay.llm.text import mix64, slices
+from refpay.llm.text import mix64, release_memory, slices
 
 LENGTH = 400
 
@@ -166,6 +166,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         for column in texts:
             parts = [_cut(repeats.marked(data, offsets), data, offsets) for _, _, data, offsets in slices(column)]
             yield pa.concat_arrays(parts or [_cut(np.zeros(0, bool), np.zeros(0, np.uint8), np.zeros(1, np.int64))])
+        release_memory()
 
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     return docs.withColumn("_cut", cut("text")).select(*docs.columns, "_cut.*")
@@ -206,5 +207,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     gone = (np.bincount(character, gone) > 0)[character]
                 parts.append(_joined(data[~gone], offsets - np.append(0, np.cumsum(gone))[offsets]).cast(pa.string()))
             yield pa.concat_arrays(parts)
+        release_memory()
 
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), cut("text")))

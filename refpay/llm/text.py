@@ -7,6 +7,7 @@ never builds a Python string per document.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -52,6 +54,13 @@ def in_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(setting, rows)
 
 
+def release_memory() -> None:
+    """Give back to the system what numpy and Arrow have freed. Python workers outlive a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 def mix64(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit of the input reaches every bit of the output."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
