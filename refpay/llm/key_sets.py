@@ -186,7 +186,13 @@ def load(address: str) -> dict[str, np.ndarray]:
     system, path = FileSystem.from_uri(address.replace("file:///", "file:/").replace("file:/", "file:///"))
     source = pa.memory_map(path) if isinstance(system, LocalFileSystem) else pa.BufferReader(system.open_input_file(path).read_buffer())
     batch = pa.ipc.open_file(source).get_batch(0)
-    return {name.partition(":")[0]: np.frombuffer(batch.column(name)[0].as_buffer(), name.partition(":")[2]) for name in batch.schema.names}
+    parts = {}
+    for name, column in zip(batch.schema.names, batch.columns):
+        # The column's own buffers stay in the mapped file, while a value taken from it would be a copy.
+        _, ends, data = column.buffers()
+        size = int(np.frombuffer(ends, np.int64)[1])
+        parts[name.partition(":")[0]] = np.frombuffer(data, np.uint8, size).view(name.partition(":")[2]) if size else np.zeros(0, name.partition(":")[2])
+    return parts
 
 
 def as_parts(name: str, values: EliasFano) -> dict[str, np.ndarray]:
