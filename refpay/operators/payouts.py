@@ -152,10 +152,11 @@ def send_stored(store, transport: Transport, run_ts: _dt.datetime) -> int:
     sent = send_batches(batch_bodies(unsent, ledger), transport)
     store.append("payout_sends", sent.select(F.lit(attempt).alias("attempt"), "*", utc_instant(run_ts).alias("sent_at")))
     results = store.read("payout_sends").where(F.col("attempt") == attempt)
-    accepted = results.where("status = 200").select("batch_id")
+    accepted, failed = (results.where(c).select("batch_id") for c in ("status = 200", "status != 200"))
     before = store.count("applied")
-    store.append("applied", unsent.join(accepted, "batch_id", "left_semi").select("pk", utc_instant(run_ts).alias("row_load_date_time")))
-    failed = results.where("status != 200").count()
+    if not accepted.isEmpty():
+        store.append("applied", unsent.join(accepted, "batch_id", "left_semi").select("pk", utc_instant(run_ts).alias("row_load_date_time")))
+    failed = failed.count()
     if failed:
         raise DeliveryError(f"{failed} payout batches were not acknowledged")
     return store.count("applied") - before
