@@ -48,6 +48,9 @@ WORD_BITS = 26
 #: Steps of a probability's code per power of ten.
 CODE_STEPS = 32
 
+#: Bytes of text that a task scores at once: as every key range is visited each time, few large steps are quicker.
+SCORED_AT_ONCE = 8 << 20
+
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
 _WORD_MASK = np.uint64((1 << WORD_BITS) - 1)
 
@@ -192,14 +195,27 @@ def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
     return NgramModel(folder, order, ranges, frozenset((r["length"], r["range"]) for r in built), sum(r["tokens"] for r in words), sum(r["distinct"] for r in words))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they have about ``SCORED_AT_ONCE`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SCORED_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_tokens, n_known, base_score and score; null texts are empty, with one end token."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ["n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end, data, offsets in slices(batch.column("text")):
+        for batch in _joined(batches):
+            for start, end, data, offsets in slices(batch.column("text"), SCORED_AT_ONCE):
                 ids = batch.column("doc_id").slice(start, end - start).cast(pa.int64())
                 yield pa.record_batch([ids, *map(pa.array, shared.value.rate(data, offsets))], ["doc_id", *names])
         release_memory()
