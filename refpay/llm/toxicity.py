@@ -14,6 +14,7 @@ exception phrases are neighbourhoods of a term that only clean documents have.
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -54,14 +55,17 @@ class _Fold(dict):
 
 _FOLD = _Fold()
 
+#: Digits and signs with no letter before or after them.
+_NUMBER = re.compile(r"(?<![^\W_])(?<![@$])[\d@$]++(?![^\W\d_])")
+
 
 def fold(text: str) -> str:
     """Letters only, with single signs between words kept as spaces; a space at both ends.
 
-    A sign or digit stands for a letter only inside a word, next to letters;
-    numbers and runs of signs are spaces.
+    A run of digits and signs stands for letters only where it touches a letter;
+    other numbers and signs are spaces.
     """
-    return f" {text.translate(_FOLD)} "
+    return f" {_NUMBER.sub(' ', text).translate(_FOLD)} "
 
 
 @dataclass

@@ -199,6 +199,11 @@ def test_languages_are_told_apart(spark, docs):
     assert all(odd[k]["lang_pred"] == "und" and odd[k]["score"] == 0.0 for k in (6, 7, 8, 9)) and odd[10]["lang_pred"] != "und"
 
 
+def test_numbers_are_not_words_in_disguise():
+    assert toxicity.fold("455 or $50, 1457!").split() == ["or"]
+    assert toxicity.fold("gr0bian @bc a455b").split() == ["grobian", "abc", "aassb"]
+
+
 def test_toxic_words_are_found_in_disguise(spark, docs):
     rows = [(k, prose(k, 60) + (" you gr0bian and grobian" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
