@@ -186,6 +186,11 @@ def merge_subscription_changes(state: DataFrame | None, changes: DataFrame) -> D
     return merged.select("id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
 
 
+def merge_order(changes: DataFrame) -> DataFrame:
+    """Captured changes with their columns in the order in which versions of a subscription are compared."""
+    return changes.select("id", _version(changes).alias("v")).select("id", "v.*")
+
+
 def state_view(state: DataFrame) -> DataFrame:
     """The current-state table as reported: id, customer_id, created, end_date, status."""
     return state.select("id", "customer_id", "created", F.coalesce("cancel_at", "canceled_at").alias("end_date"), "status")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from refpay.functions.keys import surrogate_key
 from refpay.functions.text import normalize_email
-from refpay.functions.time import shift_hours, utc_date
+from refpay.functions.time import shift_hours, utc_date, utc_instant
 from refpay.operators import approx
 from refpay.operators import attribution as attr
 from refpay.operators import identity as ident
@@ -41,6 +41,7 @@ from refpay.plans.daily import (
 )
 from refpay.plans.replay import FIRST_RUN_TS, SECOND_RUN_TS, compare_configs, first_run_tables, two_day_replay
 from refpay.plans.store import TableStore
+from refpay.plans.upserts import UpsertTable
 from refpay.session import scratch_store_path
 from refpay.sources.rules import load_reward_rules as _load_rules
 from refpay.sources.tables import Sources, load_sources, load_telemetry, read_source
@@ -549,21 +550,36 @@ def approx_referrer_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_subscription_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a current-state subscription table by merging captured history changes in time order.
+    """The current state of every subscription, from a table into which each day's captured changes were merged."""
+    history = read_source(spark, folder, "subscription_history")
+    return subs.state_view(merge_days(_fresh_store(spark, "subscription-state"), history))
+
 
-    Changes are merged one calendar year of capture time (UTC) at a time, each
-    merge writing a new snapshot; a stopped job resumes from the last written
-    year, and merging a year twice changes nothing.
+def merge_days(store: TableStore, history: DataFrame, days_at_once: int = 100) -> DataFrame:
+    """Bring the store's ``subscription_state`` up to date with the captured changes, and return it.
+
+    Each UTC day of capture is a batch of its own, and later days replace
+    earlier ones. The first merged day is the last one that the table has, since more of
+    it may have been captured by now; so a daily run merges a day or two, and a
+    stopped run goes on where it was. To catch up, ``days_at_once`` days are
+    written by one job. Changes without a time of capture count as the oldest.
     """
-    history = read_source(spark, folder, "subscription_history")
-    store = _fresh_store(spark, "subscription-state")
-    year = F.year(utc_date(F.col("_synced_at")))
-    years = [r[0] for r in history.select(year.alias("y")).distinct().orderBy("y").collect()]
-    state = None
-    for y in years:
-        batch = history.where(year == F.lit(y))
-        state = store.replace(f"subscription_state/year={y}", subs.merge_subscription_changes(state, batch), ["id"])
-    return subs.state_view(state)
+    table = UpsertTable(store, "subscription_state", ["id"])
+    captured = F.col("_synced_at")
+    first, last = history.agg(F.min(utc_date(captured)), F.max(utc_date(captured))).first()
+    state = table.read()
+    merged = state.agg(F.max(utc_date(captured))).first()[0] if state is not None else None
+    if first and merged:
+        first = max(first, merged)
+    starts = [first + _dt.timedelta(d) for d in range(0, (last - first).days + 1, days_at_once)] if first else []
+    wanted = captured.isNull()
+    for start in starts or [None]:
+        if start:
+            begin, end = (utc_instant(_dt.datetime.combine(d, _dt.time())) for d in (start, start + _dt.timedelta(days_at_once)))
+            wanted = wanted | ((captured >= begin) & (captured < end))
+        table.add(subs.merge_order(history.where(wanted)), utc_date(captured))
+        wanted = F.lit(False)
+    return table.read()
 
 
 def ledger_run_totals(spark: SparkSession, folder: str) -> DataFrame:

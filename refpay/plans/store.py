@@ -111,7 +111,12 @@ class TableStore:
         return self.spark.read.parquet(*(f"{self.root}/{folder}" for folder in tables[name])) if name in tables else None
 
     def exists(self, name: str) -> bool:
-        return self.read(name) is not None
+        return self.folders(name) > 0
+
+    def folders(self, name: str) -> int:
+        """How many folders make up the table; 0 if it was never written."""
+        tables = self._published()[1] if self._open is None else self._open
+        return len(tables.get(name, []))
 
     def count(self, name: str) -> int:
         df = self.read(name)

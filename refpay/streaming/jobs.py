@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refpay.plans.store import TableStore
+from refpay.plans.upserts import UpsertTable
 from refpay.session import scratch_store_path
 from refpay.sources.tables import SOURCE_SCHEMAS
 from refpay.streaming import orders as so
-from refpay.streaming.sinks import read_upserts, run_to_end, upsert_writer
+from refpay.streaming.sinks import run_to_end, upsert_writer
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,11 +28,15 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
 
 
 def upsert_stream(updates: DataFrame, root: str, key: list[str]) -> DataFrame:
-    """Run an update-mode aggregate into a keyed upsert sink and return its current state."""
-    sink, checkpoint = f"{root}/sink", f"{root}/checkpoint"
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert_writer(sink))
-    run_to_end(writer, checkpoint)
-    return read_upserts(updates.sparkSession, sink, key, updates.columns)
+    """Run an update-mode aggregate into a table under ``root`` and return its current rows.
+
+    A later call with the same ``root`` goes on where this one ended.
+    """
+    spark = updates.sparkSession
+    table = UpsertTable(TableStore(spark, f"{root}/tables"), "current", key)
+    run_to_end(updates.writeStream.outputMode("update").foreachBatch(upsert_writer(table)), f"{root}/checkpoint")
+    current = table.read()
+    return spark.createDataFrame([], updates.schema) if current is None else current
 
 
 def first_touch_stream(orders: DataFrame, root: str) -> DataFrame:

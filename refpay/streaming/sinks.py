@@ -1,37 +1,25 @@
-"""A keyed upsert sink for streaming aggregates, on plain Parquet.
-
-Each micro-batch's updated rows are written under ``batch=<id>`` with
-overwrite, so a batch replayed after a failure replaces its own output and is
-never counted twice. The table's current state is the row of the latest batch
-for each key.
-"""
+"""Where streams write: a table of current rows, fed by micro-batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refpay.plans.upserts import UpsertTable
+
 
-def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that records one micro-batch's updates."""
+def upsert_writer(table: UpsertTable) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds one micro-batch's updates; a batch replayed after a failure counts once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        table.add(batch, F.lit(batch_id).cast("long"))
 
     return write
 
 
-def read_upserts(spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Current state of an upsert log: per key, the row of the latest batch."""
-    log = spark.read.parquet(path)
-    value_cols = [c for c in columns if c not in key]
-    latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in value_cols])).alias("_l")
-    return log.groupBy(*key).agg(latest).select(*key, *[F.col(f"_l.{c}").alias(c) for c in value_cols]).select(*columns)
-
-
-def run_to_end(query_builder, checkpoint: str, trigger_once: bool = True):
+def run_to_end(query_builder, checkpoint: str):
     """Start a streaming write, process everything available, and wait for it to stop."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()

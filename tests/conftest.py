@@ -12,7 +12,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
     [str(ROOT), str(ROOT / "tests")] + ([os.environ["PYTHONPATH"]] if os.environ.get("PYTHONPATH") else [])
 )
 
-from refpay.session import build_session  # noqa: E402
+from refpay.session import build_session
 
 
 def data_dir(sf: str = "sf0.01") -> str:
