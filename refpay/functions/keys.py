@@ -21,3 +21,8 @@ def surrogate_key(*parts: Column, null_marker: str = NULL_MARKER) -> Column:
     texts = [F.coalesce(p.cast("string"), F.lit(null_marker)) for p in parts]
     return F.md5(F.concat_ws("-", *texts))
 
+
+def row_digest(*columns: str) -> Column:
+    """SHA-256 of a row's columns, to compare wide rows without shuffling them; NULL differs from every text."""
+    return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)
+

@@ -47,8 +47,9 @@ def approx_referrer_reach(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     referrer = F.when(mentions_affiliate(raw), referrer_by_position(raw))
     buyer = non_empty(normalize_email(F.col("email")))
     return (
-        with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
-        .select(referrer.alias("referrer_id"), buyer.alias("buyer"))
+        with_computed(orders, _raw=affiliate_text(F.col("json")))
+        .select("id", referrer.alias("referrer_id"), buyer.alias("buyer"))
+        .dropDuplicates(["id"])
         .where(F.col("referrer_id").isNotNull())
         .groupBy("referrer_id")
         .agg(F.approx_count_distinct("buyer", rsd).alias("buyers"), F.count("*").alias("orders"))

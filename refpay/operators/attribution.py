@@ -135,19 +135,20 @@ def trials_from_attributed(attributed: DataFrame) -> DataFrame:
 
 def extract_referrers(orders: DataFrame) -> DataFrame:
     """Per distinct order id: whether the payload mentions an affiliate and its positional referrer."""
-    rows = with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
+    rows = with_computed(orders, _raw=affiliate_text(F.col("json")))
     mentions = mentions_affiliate(F.col("_raw"))
+    # Copies go last, so that no payload is shuffled.
     return rows.select(
         "id",
         mentions.alias("mentions"),
         F.when(mentions, referrer_by_position(F.col("_raw"))).alias("referrer_id"),
-    )
+    ).dropDuplicates(["id"])
 
 
 def extract_referrers_by_key(orders: DataFrame) -> DataFrame:
     """Per distinct order id: the affiliate code read by field name."""
-    rows = with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
-    return rows.select("id", referrer_in_text(F.col("_raw")).alias("referrer_id"))
+    rows = with_computed(orders, _raw=affiliate_text(F.col("json")))
+    return rows.select("id", referrer_in_text(F.col("_raw")).alias("referrer_id")).dropDuplicates(["id"])
 
 
 def attribution_conflicts(orders: DataFrame, funnel_id: str | int = REWARDED_FUNNEL) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refpay.functions.keys import row_digest
 from refpay.functions.payload import has_purchase_object, is_valid_json
 from refpay.functions.text import trim_space
 
@@ -66,7 +67,7 @@ def source_key_checks(tables: dict[str, DataFrame], keys: list[tuple[str, str]]
     parts = []
     for table, key in keys:
         df = tables[table]
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
+        per_row = df.groupBy(key, row_digest(*df.columns).alias("_row")).agg(F.count("*").alias("n"))
         per_key = per_row.groupBy(key).agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
         stats = per_key.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
@@ -111,24 +112,22 @@ def orphan_references(history: DataFrame, items: DataFrame, customers: DataFrame
 
 
 def quarantine_orders(orders: DataFrame) -> DataFrame:
-    """Distinct order rows the reward job cannot use, with the first failed check.
+    """Distinct order rows the reward job cannot use, whole, with the first failed check as ``reason``.
 
     Checks in order: bad_json (NULL or unparsable payload), no_purchase
     (``purchase`` absent or not an object), missing_email (NULL or blank),
     duplicate_id (another, different row has the same id). Exact copies are
-    not a failure.
+    not a failure. Rows are judged by digest, and only then fetched.
     """
-    distinct_rows = orders.distinct()
-    versions = F.count("*").over(Window.partitionBy("id"))
+    digest = row_digest(*orders.columns).alias("_row")
     email = trim_space(F.col("email"))
-    reason = (
+    own = (
         F.when(~F.coalesce(is_valid_json(F.col("json")), F.lit(False)), F.lit("bad_json"))
         .when(~has_purchase_object(F.col("json")), F.lit("no_purchase"))
         .when(F.col("email").isNull() | (email == ""), F.lit("missing_email"))
-        .when(F.col("_versions") > 1, F.lit("duplicate_id"))
-    )
-    return (
-        distinct_rows.withColumn("_versions", versions)
-        .select("id", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
     )
+    versions = F.count("*").over(Window.partitionBy("id"))
+    judged = orders.select("id", digest, own.alias("_own")).distinct().withColumn("_versions", versions)
+    reason = F.coalesce("_own", F.when(F.col("_versions") > 1, F.lit("duplicate_id")))
+    failed = judged.select("_row", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return orders.select("*", digest).join(failed, "_row").dropDuplicates(["_row"]).drop("_row")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from refpay.functions.keys import row_digest
 from refpay.functions.payload import affiliate_text, is_valid_json, mentions_affiliate, referrer_by_position
 from refpay.functions.text import non_empty, normalize_email
 from refpay.functions.time import local_micros, month_start, utc_date
@@ -41,14 +42,16 @@ def referrer_conversion(status: DataFrame) -> DataFrame:
 
 def funnel_daily_orders(orders: DataFrame) -> DataFrame:
     """Per funnel and local day: orders, distinct buyers and affiliate-tagged orders (copies once)."""
-    rows = with_computed(orders.dropDuplicates(["id"]), _raw=affiliate_text(F.col("json")))
     raw = F.col("_raw")
-    tagged = mentions_affiliate(raw) & referrer_by_position(raw).isNotNull()
+    tagged = F.coalesce(mentions_affiliate(raw) & referrer_by_position(raw).isNotNull(), F.lit(False))
     buyer = non_empty(normalize_email(F.col("email")))
-    return rows.groupBy("funnel_id", F.to_date("dt").alias("day")).agg(
+    rows = with_computed(orders, _raw=affiliate_text(F.col("json"))).select(
+        "id", "funnel_id", F.to_date("dt").alias("day"), buyer.alias("buyer"), tagged.alias("tagged")
+    )
+    return rows.dropDuplicates(["id"]).groupBy("funnel_id", "day").agg(
         F.count("*").alias("orders"),
-        F.count_distinct(buyer).alias("buyers"),
-        F.count_if(F.coalesce(tagged, F.lit(False))).alias("tagged"),
+        F.count_distinct("buyer").alias("buyers"),
+        F.count_if("tagged").alias("tagged"),
     )
 
 
@@ -224,7 +227,7 @@ def shared_email_customers(customers: DataFrame) -> DataFrame:
 
 def replicated_order_copies(orders: DataFrame) -> DataFrame:
     """Order ids delivered more than once, and whether the copies agree."""
-    per_row = orders.groupBy(*orders.columns).agg(F.count("*").alias("_n"))
+    per_row = orders.groupBy("id", "loaded_at", row_digest(*orders.columns).alias("_row")).agg(F.count("*").alias("_n"))
     return (
         per_row.groupBy("id")
         .agg(
@@ -240,8 +243,8 @@ def replicated_order_copies(orders: DataFrame) -> DataFrame:
 
 def attribution_drop_causes(orders: DataFrame, funnel_id: str = REWARDED_FUNNEL) -> DataFrame:
     """Why rewarded-funnel orders carry no usable affiliate, by month of order and first cause."""
-    deduped = orders.where(F.col("funnel_id") == F.lit(funnel_id)).dropDuplicates(["id"])
-    rows = with_computed(deduped, _valid=F.coalesce(is_valid_json(F.col("json")), F.lit(False)))
+    wanted = orders.where(F.col("funnel_id") == F.lit(funnel_id))
+    rows = with_computed(wanted, _valid=F.coalesce(is_valid_json(F.col("json")), F.lit(False)))
     rows = with_computed(rows, _raw=affiliate_text(F.col("json")))
     raw = F.col("_raw")
     cause = (
@@ -251,7 +254,8 @@ def attribution_drop_causes(orders: DataFrame, funnel_id: str = REWARDED_FUNNEL)
         .when(referrer_by_position(raw).isNull(), F.lit("empty_referrer"))
         .otherwise(F.lit("attributed"))
     )
-    return rows.groupBy(month_start(F.col("dt")).alias("month"), cause.alias("cause")).agg(F.count("*").alias("orders"))
+    found = rows.select("id", month_start(F.col("dt")).alias("month"), cause.alias("cause")).dropDuplicates(["id"])
+    return found.groupBy("month", "cause").agg(F.count("*").alias("orders"))
 
 
 def invoice_collection_summary(invoices: DataFrame, min_subtotal: int = 40) -> DataFrame:

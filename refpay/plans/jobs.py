@@ -421,9 +421,9 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_tracking_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order rows set aside with a reason, written to a quarantine table."""
+    """Ids of the order rows set aside and why; the rows themselves are written to a quarantine table."""
     store = _fresh_store(spark, "quarantine")
-    return store.replace("order_quarantine", quality.quarantine_orders(read_source(spark, folder, "tracking_orders")))
+    return store.replace("order_quarantine", quality.quarantine_orders(read_source(spark, folder, "tracking_orders"))).select("id", "reason")
 
 
 # ---------------------------------------------------------------- reports

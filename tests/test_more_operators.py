@@ -12,6 +12,7 @@ from conftest import data_dir
 from refpay.functions.text import non_empty, normalize_email
 from refpay.functions.time import utc_date
 from refpay.operators.approx import approx_daily_buyers, approx_referrer_reach, approx_subtotal_quantiles
+from refpay.operators.attribution import extract_referrers
 from refpay.operators.identity import buyer_identity_clusters
 from refpay.operators.subscriptions import merge_subscription_changes, state_view, subscription_current_state
 from refpay.sources.tables import load_sources
@@ -112,7 +113,12 @@ def test_estimates_are_within_bounds(spark):
     assert joined and all(abs(r.buyers - r.exact) <= (2 if r.exact < 40 else 0.05 * r.exact) and r.orders == r.n for r in joined)
 
     reach = approx_referrer_reach(src.orders).collect()
-    assert reach and all(r.buyers >= 0 for r in reach)
+    named = extract_referrers(src.orders).where(F.col("referrer_id").isNotNull())
+    people = src.orders.select("id", buyer.alias("buyer")).dropDuplicates(["id"])
+    counts = named.join(people, "id").groupBy("referrer_id").agg(F.count_distinct("buyer").alias("buyers"), F.count("*").alias("orders"))
+    exact = {r.referrer_id: r for r in counts.collect()}
+    assert reach and {r.referrer_id for r in reach} == set(exact)
+    assert all(abs(r.buyers - exact[r.referrer_id].buyers) <= max(2, 0.05 * r.buyers) and r.orders == exact[r.referrer_id].orders for r in reach)
 
     q = {r.status: r for r in approx_subtotal_quantiles(src.invoices).collect()}
     for status, r in q.items():
