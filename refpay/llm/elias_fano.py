@@ -14,7 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ONE = np.uint64(1)
+_ONE, _BYTE = np.uint64(1), np.uint64(0xFF)
+_BYTES, _TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+_EACH_2, _EACH_4, _EACH_8 = np.uint64(0x5555555555555555), np.uint64(0x3333333333333333), np.uint64(0x0F0F0F0F0F0F0F0F)
+
+#: At 8 * byte + k, the place of the byte's set bit that has k set bits before it.
+_BIT_OF_BYTE = np.argsort(~np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(bool), axis=1, kind="stable").ravel()
 
 
 def pack(values: np.ndarray, bits: int) -> np.ndarray:
@@ -43,15 +48,14 @@ def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray, flip: int =
     With all bits of ``flip`` set, that of the clear bit, with clear bits counted.
     """
     at = np.searchsorted(before, rank.astype(before.dtype), "right") - 1
-    word, left, position = words[at] ^ np.uint64(flip), rank - before[at], at * 64
-    for width in (32, 16, 8, 4, 2, 1):
-        lower = word & np.uint64((1 << width) - 1)
-        count = np.bitwise_count(lower).astype(np.int64)
-        up = left >= count
-        left = left - np.where(up, count, 0)
-        word = np.where(up, word >> np.uint64(width), lower)
-        position = position + np.where(up, width, 0)
-    return position
+    word, left = words[at] ^ np.uint64(flip), (rank - before[at]).astype(np.uint64)
+    # Each byte of ``sums`` counts the set bits of the word up to and including that byte.
+    sums = word - (word >> _ONE & _EACH_2)
+    sums = (sums & _EACH_4) + (sums >> np.uint64(2) & _EACH_4)
+    sums = (sums + (sums >> np.uint64(4)) & _EACH_8) * _BYTES
+    shift = np.bitwise_count((left * _BYTES | _TOPS) - sums & _TOPS).astype(np.uint64) << np.uint64(3)
+    left -= sums << np.uint64(8) >> shift & _BYTE
+    return at * 64 + shift.astype(np.int64) + _BIT_OF_BYTE[(word >> shift & _BYTE) << np.uint64(3) | left]
 
 
 @dataclass
@@ -92,15 +96,17 @@ class EliasFano:
             return np.full(len(values), -1)
         upper = (values >> np.uint64(self.low_bits)).astype(np.int64)
         wanted = values & np.uint64((1 << self.low_bits) - 1)
-        clear = 2**64 - 1
-        end = _select(self.high, self.zeros, upper, clear) - upper
-        at = np.where(upper > 0, _select(self.high, self.zeros, np.maximum(upper - 1, 0), clear) - upper + 1, 0)
-        found, open_ = np.full(len(values), -1), np.flatnonzero(at < end)
-        while len(open_):
-            here = self._lower(at[open_])
+        # Values of one upper part are the set bits that follow the clear bit of the part before.
+        at = np.where(upper > 0, _select(self.high, self.zeros, np.maximum(upper - 1, 0), 2**64 - 1) + 1, 0)
+        found, open_ = np.full(len(values), -1), np.arange(len(values))
+        while len(open_ := open_[self._is_set(at[open_])]):
+            index = at[open_] - upper[open_]
+            here = self._lower(index)
             hit = here == wanted[open_]
-            found[open_[hit]] = at[open_[hit]]
+            found[open_[hit]] = index[hit]
             open_ = open_[here < wanted[open_]]
             at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
         return found
+
+    def _is_set(self, position: np.ndarray) -> np.ndarray:
+        return (self.high[position >> 6] >> (position & 63).astype(np.uint64) & _ONE).astype(bool)

@@ -85,6 +85,10 @@ def _chance(codes: np.ndarray) -> np.ndarray:
     return 10.0 ** (codes.astype(np.float64) / -CODE_STEPS)
 
 
+#: The probability of each code: with any 64-bit count, codes stay below this many.
+_CHANCES = _chance(np.arange(1_024))
+
+
 def _level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """The trie of one key range of n-grams longer than a word."""
     context = keys >> np.uint64(WORD_BITS)
@@ -97,8 +101,7 @@ def _level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     np.ceil(exact, out=exact)
     codes = exact.astype(np.min_scalar_type(int(exact.max())))
     del exact
-    chances = _chance(np.arange(int(codes.max()) + 1))
-    left = 1 - np.add.reduceat(chances[codes], first)
+    left = 1 - np.add.reduceat(_CHANCES[codes], first)
     several = np.flatnonzero(np.diff(np.append(first, len(keys))) > 1)
     return {
         **as_parts("contexts", EliasFano.of(context, 64 - WORD_BITS)),
@@ -134,35 +137,43 @@ class NgramModel:
                 counts[at[found >= 0]] = level["counts"][found[found >= 0]]
         return counts
 
+    def _successors(self, level: dict[str, np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each context the first and the end place of its successors, and what it leaves to shorter ones."""
+        low, high, left = np.zeros(len(contexts), np.int64), np.zeros(len(contexts), np.int64), np.ones(len(contexts))
+        context = sequence("contexts", level).find(contexts)
+        known = np.flatnonzero(context >= 0)
+        context, pointers = context[known], sequence("pointers", level)
+        several = sequence("several", level).find(context.astype(np.uint64))
+        more = np.flatnonzero(several >= 0)
+        low[known] = first = pointers.get(context).astype(np.int64)
+        high[known] = first + 1
+        high[known[more]] = pointers.get(context[more] + 1)
+        left[known] = 1 - _CHANCES[level["codes"][first]]
+        left[known[more]] = level["left"][several[more]]
+        return low, high, left
+
     def refine(self, length: int, keys: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Probabilities of the last words after contexts of ``length`` - 1 words, given those after shorter ones."""
         result = shorter.copy()
         for part, at in by_range(keys, self.ranges):
             if (level := self.opened(length, part)) is None:
                 continue
-            # Keys come in order, so each context is looked up once for all words after it.
-            context, run = _distinct(keys[at] >> np.uint64(WORD_BITS))
-            context = sequence("contexts", level).find(context)
-            known = np.flatnonzero(context >= 0)
-            place = np.full(len(context), -1)
-            place[known] = np.arange(len(known))
-            context, place = context[known], place[run]
-            at, place = at[place >= 0], place[place >= 0]
-            pointers, words, codes = sequence("pointers", level), level["words"], level["codes"]
-            low, high = pointers.get(context).astype(np.int64), pointers.get(context + 1).astype(np.int64)
-            left, several = 1 - _chance(codes[low]), sequence("several", level).find(context.astype(np.uint64))
-            left[several >= 0] = level["left"][several[several >= 0]]
-            low, high, left = low[place], high[place], left[place]
-            result[at] *= left
-            word, end = keys[at] & _WORD_MASK, high.copy()
-            while (open_ := np.flatnonzero(low < high)).size:
+            # Keys come in order, so each n-gram and each context is looked up once for all its tokens.
+            ngram, of_token = _distinct(keys[at])
+            context, of_ngram = _distinct(ngram >> np.uint64(WORD_BITS))
+            low, high, left = self._successors(level, context)
+            low, high, left = low[of_ngram], high[of_ngram], left[of_ngram]
+            word, words, open_ = ngram & _WORD_MASK, level["words"], np.arange(len(ngram))
+            while len(open_ := open_[high[open_] - low[open_] > 1]):
                 middle = (low[open_] + high[open_]) >> 1
-                below = unpack(words, middle, WORD_BITS) < word[open_]
-                low[open_[below]] = middle[below] + 1
-                high[open_[~below]] = middle[~below]
-            hit = np.flatnonzero(low < end)
+                above = unpack(words, middle, WORD_BITS) > word[open_]
+                high[open_[above]] = middle[above]
+                low[open_[~above]] = middle[~above]
+            hit = np.flatnonzero(low < high)
             hit = hit[unpack(words, low[hit], WORD_BITS) == word[hit]]
-            result[at[hit]] += _chance(codes[low[hit]])
+            share = np.zeros(len(ngram))
+            share[hit] = _CHANCES[level["codes"][low[hit]]]
+            result[at] = result[at] * left[of_token] + share[of_token]
         return result
 
     def rate(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
