@@ -35,6 +35,9 @@ MARGIN = 0.2
 #: Members of its groups that a class is first compared with: those it resembles most.
 FIRST_TRIES = 3
 
+#: Classes of a band that one piece of it compares with all others of the band.
+PIECE = 512
+
 #: Bins in which the shingles of a set are counted as odd or even.
 BINS = 2_048
 
@@ -189,11 +192,11 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         return stored(pairs.withColumn("_n", best).where(F.col("_n") <= FIRST_TRIES).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tries")
 
     def still_apart(labels: DataFrame) -> DataFrame:
-        """Members of bands that span several groups: band, id, label, and the label of the band's largest group."""
+        """Members of bands that span several groups: band, id, label, the label of the band's largest group, and the band's pieces."""
         placed = members.join(labels, members["id"] == labels["v"], "left").select("band", "id", F.coalesce("label", "id").alias("label"))
         groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
-        largest = groups.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label"))["label"].alias("main")).where("groups > 1")
-        return stored(placed.join(largest.select("band", "main"), "band"), "apart")
+        largest = groups.groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("n", "label"))["label"].alias("main"), F.ceil(F.sum("n") / PIECE).alias("pieces")).where("groups > 1")
+        return stored(placed.join(largest.select("band", "main", "pieces"), "band"), "apart")
 
     tried = best_tries(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     links = stored(_confirm(tried, sets, percent), "links")
@@ -201,11 +204,12 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     # What is still apart within a band now meets all that are not in its own group. Of a large group and
     # its many heavily edited copies, few pairs are left once those are ruled out that differ in too many bins.
+    # A large band is dealt in pieces, so that its comparisons are spread over tasks.
     apart = still_apart(labels).join(bits, "id").join(sets.select("id", "parity"), "id")
-    left = apart.where("label != main").select("band", F.col("id").alias("_x"), F.col("label").alias("_lx"), F.col("_s").alias("_a"), F.col("parity").alias("_pa"))
-    right = apart.select("band", F.col("id").alias("_y"), F.col("label").alias("_ly"), F.col("_s").alias("_b"), F.col("parity").alias("_pb"))
+    left = apart.where("label != main").select("band", F.pmod(F.xxhash64("id"), "pieces").alias("piece"), F.col("id").alias("_x"), F.col("label").alias("_lx"), F.col("_s").alias("_a"), F.col("parity").alias("_pa"))
+    right = apart.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"), F.col("id").alias("_y"), F.col("label").alias("_ly"), F.col("_s").alias("_b"), F.col("parity").alias("_pb"))
     few = (100 + percent) * differing(F.col("_pa"), F.col("_pb")) <= (100 - percent) * (F.col("_a.n_shingles") + F.col("_b.n_shingles"))
-    rest = left.join(right, (left["band"] == right["band"]) & (F.col("_lx") != F.col("_ly")) & close(F.col("_a"), F.col("_b")) & few)
+    rest = left.join(right, (left["band"] == right["band"]) & (left["piece"] == right["piece"]) & (F.col("_lx") != F.col("_ly")) & close(F.col("_a"), F.col("_b")) & few)
     rest = rest.select(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(_confirm(rest, sets, percent), "links-last")
     if not more.isEmpty():
