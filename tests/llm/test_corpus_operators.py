@@ -99,6 +99,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
 
 
+def test_large_bands_are_compared_in_pieces(spark, monkeypatch):
+    """Short texts in few words share many bands without being alike, and each band is cut into many pieces."""
+    monkeypatch.setattr(near_duplicates, "PIECE", 2)
+    texts = [" ".join(random.Random(k).choices(WORDS[:3], k=9)) for k in range(80)]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_bins_never_differ_more_than_their_sets(spark):
     rng, rows = np.random.default_rng(2), []
     for own in (0, 3, 60, 5_000):

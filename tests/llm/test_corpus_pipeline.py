@@ -1,7 +1,10 @@
 """The stages that turn documents into token ids, on rows with missing labels and ids; all texts are made up for the tests."""
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -34,6 +37,20 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted([(1, a), (1, b), (2, c), (0, d), (3, ""), (3, "")])
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer's file")
+def test_stages_follow_one_another(spark, tmp_path):
+    """Ids may be missing and columns may have names that the stages use themselves."""
+    passage = words(50, count=90)
+    texts = [f"{words(k)} {passage} {words(k + 100)}" for k in range(6)]
+    rows = [(k or None, t, "aa" if k % 2 else None, "web", len(t), "x", "y") for k, t in enumerate(texts)]
+    rows += [(7, texts[1], "aa", "web", len(texts[1]), "x", "y"), (8, None, None, None, None, None, None), (9, "12 !?", "aa", "web", 5, "x", "y")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _copies string, _row string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in found} == {None, 1, 2, 3, 4, 5}
+    assert not any(passage in r["decoded"] for r in found) and all(len(r["ids"]) for r in found)
+
+
 def test_labelled_documents_may_lack_an_id(spark):
     rows = [(1, words(1), "aa"), (2, words(2, "tsch rung"), "bb"), (None, words(3), "aa"), (None, words(4), "bb")]
     assert corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").count() == 4
