@@ -19,12 +19,13 @@ from refpay.streaming.sinks import run_to_end, upsert_writer
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The source table ``folder/name.parquet`` as a stream with its declared schema."""
+    """The source table ``folder/name.parquet``, a file or a folder of files, as a stream with its declared schema."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in SOURCE_SCHEMAS[name].items())
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A stream takes a single file only by a pattern; this one matches just the table's own name.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def upsert_stream(updates: DataFrame, root: str, key: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from compare import normalize
 from conftest import data_dir
 from refpay.operators.attribution import attribute_trials
 from refpay.sources.tables import read_source
-from refpay.streaming.jobs import dedup_stream, first_touch_stream
+from refpay.streaming.jobs import dedup_stream, first_touch_stream, read_stream, stream_order_dedup
 from refpay.streaming.orders import funnel_hourly_updates
 from refpay.streaming.jobs import upsert_stream
 
@@ -91,3 +91,17 @@ def test_late_orders_and_run_health_match_batch(spark, tmp_path):
     stream = spark.readStream.schema(ddl).option("maxFilesPerTrigger", 1).parquet(node_dir)
     health = upsert_stream(run_health_updates(stream), str(tmp_path / "health"), ["run_id"])
     assert normalize(health.collect()) == normalize(node_counts(nodes).collect())
+
+
+def test_streams_read_tables_of_one_file_or_many(spark, tmp_path):
+    # Orders made up for the test; each comes twice.
+    orders = spark.sql("select cast(id % 50 as bigint) as id, 'a@example.com' as email, timestamp_ntz'2024-06-01' as dt, '4417' as funnel_id, '[]' as json, timestamp_ntz'2024-06-02' as loaded_at from range(100)")
+    orders.repartition(3).write.parquet(str(tmp_path / "many" / "tracking_orders.parquet"))
+    os.makedirs(tmp_path / "one")
+    orders.coalesce(1).write.parquet(str(tmp_path / "written"))
+    (part,) = (tmp_path / "written").glob("part-*.parquet")
+    os.link(part, tmp_path / "one" / "tracking_orders.parquet")
+    for folder in ("many", "one"):
+        assert sorted(r.id for r in stream_order_dedup(spark, str(tmp_path / folder)).collect()) == list(range(50))
+        hourly = upsert_stream(funnel_hourly_updates(read_stream(spark, str(tmp_path / folder), "tracking_orders")), str(tmp_path / f"{folder}-hourly"), ["funnel_id", "hour"])
+        assert [r.orders for r in hourly.collect()] == [50]
