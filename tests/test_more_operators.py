@@ -13,7 +13,7 @@ from refpay.functions.text import non_empty, normalize_email
 from refpay.functions.time import utc_date
 from refpay.operators.approx import approx_daily_buyers, approx_referrer_reach, approx_subtotal_quantiles
 from refpay.operators.attribution import extract_referrers
-from refpay.operators.identity import buyer_identity_clusters
+from refpay.operators.identity import buyer_identity_clusters, contact_links
 from refpay.operators.subscriptions import merge_subscription_changes, state_view, subscription_current_state
 from refpay.sources.tables import load_sources
 
@@ -129,3 +129,10 @@ def test_estimates_are_within_bounds(spark):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_identity_graph_grows_with_people_not_orders(spark):
+    # Made up: 1,000 orders, each there twice, by one email and one customer; the last one names a second email.
+    contacts = spark.sql("select id % 1000 as order, explode(array('e:a@example.com', 'c:1')) as contact from range(2000)")
+    contacts = contacts.union(spark.sql("select 999L, 'e:b@example.com'"))
+    assert sorted(map(tuple, contact_links(contacts).collect())) == [("c:1", "c:1", 1000), ("c:1", "e:a@example.com", 1000), ("c:1", "e:b@example.com", 1)]
