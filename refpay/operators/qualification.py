@@ -97,8 +97,13 @@ def prior_subscription(
 
     Any product counts; NULL emails never match.
     """
+    return _with_prior_subscription(trials, versions, recency, months, "id_tracking_order")
+
+
+def _with_prior_subscription(trials: DataFrame, versions: DataFrame, recency: str, months: int, key: str) -> DataFrame:
+    """The column ``key`` of the trials that ``prior_subscription`` finds."""
     spans = _versions_by_email_day(versions).withColumnRenamed("email", "_email")
-    t = trials.where(F.col("email").isNotNull()).select("id_tracking_order", "email", F.to_date("dt").alias("_day"))
+    t = trials.where(F.col("email").isNotNull()).select(key, "email", F.to_date("dt").alias("_day"))
     earlier = F.col("_day") > F.col("created_day")
     if recency == "as_written":
         counts = F.col("_day") > F.add_months(F.col("min_end_day"), -months)
@@ -107,7 +112,7 @@ def prior_subscription(
     else:
         raise ValueError(f"unknown recency rule {recency!r}")
     cond = (t["email"] == spans["_email"]) & earlier & counts
-    return t.join(spans, cond, "left_semi").select("id_tracking_order")
+    return t.join(spans, cond, "left_semi").select(key)
 
 
 def qualifying_invoices(invoices: DataFrame, min_subtotal: int = MIN_SUBTOTAL, status: str = PAID_STATUS) -> DataFrame:
@@ -152,11 +157,12 @@ def qualify_trials(
     """
     by_key = eligible_by_match_key(versions).select("uq_email_created", *[c for c in MATCH_COLUMNS if c != "cancel_date"])
     paid = paid_invoices_by_subscription(invoices, min_subtotal).withColumnRenamed("subscription_id", "_paid_sid")
-    recent = prior_subscription(trials, versions, recency, months).withColumn("_recent", F.lit(True))
+    # The rule looks at email and day only, as the match key does: by that key, wide trials are shuffled just once.
+    recent = _with_prior_subscription(trials, versions, recency, months, "uq_email_created").distinct().withColumn("_recent", F.lit(True))
 
     # Payments join the subscriptions first: joined to the trials, all unmatched trials would meet on a NULL key.
     matches = by_key.join(paid, F.col("subscription_id_mm") == F.col("_paid_sid"), "left")
-    spine = trials.join(matches, "uq_email_created", "left").join(recent, "id_tracking_order", "left")
+    spine = trials.join(matches, "uq_email_created", "left").join(recent, "uq_email_created", "left")
     is_recent = F.col("_recent").isNotNull()
     matched = F.col("subscription_id_mm").isNotNull()
     is_paid = F.col("_paid_sid").isNotNull()
