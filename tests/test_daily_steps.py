@@ -3,6 +3,8 @@
 import re
 import uuid
 
+import pyarrow.parquet as pq
+
 from refpay.operators.qualification import qualify_trials
 from refpay.plans.daily import RunConfig, build_trials, subscription_versions
 from refpay.plans.store import TableStore
@@ -32,3 +34,9 @@ def test_qualification_shuffles_payloads_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert len(shuffled) > 3 and sum("json#" in columns for columns in shuffled) == 1
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).replace("numbers", spark.range(3).coalesce(1))
+    (file,) = tmp_path.glob("numbers/*/part-*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
