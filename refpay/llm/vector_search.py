@@ -23,7 +23,7 @@ from refpay.session import scratch_store_path
 
 SHARD_ROWS = 8_192
 LEAF_ROWS = 128
-QUERY_BLOCK = 512
+QUERY_BLOCK = 4_096
 SCALE = 1_024
 
 _TREE = "shard long, ids binary, vectors binary, nodes binary, boxes binary"
@@ -144,14 +144,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
             columns = list(zip(*found)) or [[]] * 3
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-    def against(queries: DataFrame, shards_of_block: Column) -> DataFrame:
-        packed = queries.withColumn("block", block).groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector", "least")).alias("queries"))
-        return packed.select("queries", F.explode(shards_of_block).alias("shard")).join(trees, "shard").mapInArrow(search, _FOUND)
+    def packed(queries: DataFrame) -> DataFrame:
+        return queries.withColumn("block", block).groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector", "least")).alias("queries"))
 
     home = F.pmod(F.col("block"), F.lit(shards))
-    first = against(queries.withColumn("least", F.lit(None).cast("long")), F.array(home)).checkpoint()
+    unbounded = packed(queries.withColumn("least", F.lit(None).cast("long")))
+    first = trees.join(unbounded, F.col("shard") == home).mapInArrow(search, _FOUND).checkpoint()
     least = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-    bounded = queries.join(least, queries["vec_id"] == least["query_id"], "left").select("vec_id", "vector", "least")
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda s: s != home)
+    bounded = packed(queries.join(least, queries["vec_id"] == least["query_id"], "left").select("vec_id", "vector", "least"))
+    # Tasks read the blocks for themselves: a copy per shard would have to be shuffled, or broadcast through the driver.
+    others = trees.join(bounded.hint("shuffle_replicate_nl"), F.col("shard") != home).mapInArrow(search, _FOUND)
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return first.unionByName(against(bounded, others)).withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return first.unionByName(others).withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -239,6 +239,20 @@ def test_vector_search_equals_brute_force(spark):
         assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == q) == [(n, k, -s) for n, (s, k) in enumerate(best, 1)]
 
 
+def test_vector_search_over_many_shards_copies_no_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 3)
+    points = np.random.default_rng(5).integers(-9, 10, (400, 4))
+    vectors = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(points)], "vec_id long, vector array<double>")
+    top = vector_search.top_k(vectors, F.col("vec_id") % 20 == 0, k=5)
+    found = sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in top.collect())
+    best = {q: sorted((-int(points[q] @ points[k]), k) for k in range(400) if k != q)[:5] for q in range(0, 400, 20)}
+    assert found == [(q, n, k, -s) for q in best for n, (s, k) in enumerate(best[q], 1)]
+    # A copy of the queries for each shard would grow with the square of the table, and be broadcast through the driver.
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_shards_share_slots_and_keep_them(docs):
     names = [f"s{k}" for k in range(7)]
     before, after = sharding.slot_owners(names, 1009), sharding.slot_owners(names[:-1], 1009)
