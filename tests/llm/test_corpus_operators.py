@@ -178,6 +178,15 @@ def test_sequences_find_and_return_their_values():
         assert sequence.find(asked).tolist() == [places.get(int(v), -1) for v in asked]
 
 
+def test_values_of_a_narrow_range_are_found_in_few_steps():
+    values = np.unique(np.random.default_rng(2).integers(7 << 55, 8 << 55, 5_000, np.uint64))
+    sequence = EliasFano.of(values, 64)
+    _, together = np.unique((values - values[0]) >> np.uint64(sequence.low_bits), return_counts=True)
+    assert together.max() < 20
+    assert (sequence.get(np.arange(len(values))) == values).all()
+    assert sequence.find(np.concatenate([values, values[:1] - 1, values[-1:] + 1, np.array([0, 2**64 - 1], np.uint64)])).tolist() == [*range(len(values)), -1, -1, -1, -1]
+
+
 def test_language_model_prefers_text_like_its_own(spark, docs):
     model = ngram_model.train(spark.createDataFrame([(prose(7, 3_000),), ("willow copper meadow " * 400,)], "text string"))
     rated = {r["doc_id"]: r for r in ngram_model.score(spark.createDataFrame([(1, "willow copper meadow"), (2, "meadow copper willow"), (3, None)], "doc_id long, text string"), model).collect()}
