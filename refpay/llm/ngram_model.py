@@ -105,7 +105,7 @@ def _level(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     several = np.flatnonzero(np.diff(np.append(first, len(keys))) > 1)
     return {
         **as_parts("contexts", EliasFano.of(context, 64 - WORD_BITS)),
-        **as_parts("pointers", EliasFano.of(np.append(first, len(keys)), len(keys).bit_length())),
+        **as_parts("pointers", EliasFano.of(np.append(first, len(keys)), len(keys).bit_length()), by_place=True),
         **as_parts("several", EliasFano.of(several, len(context).bit_length())),
         "words": pack(keys & _WORD_MASK, WORD_BITS),
         "codes": codes,

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from refpay.llm import bpe, fingerprints, language, mixing, near_duplicates, ngram_model, sharding, suffix_dedup, toxicity, vector_search
+from refpay.llm import bpe, fingerprints, key_sets, language, mixing, near_duplicates, ngram_model, sharding, suffix_dedup, toxicity, vector_search
 from refpay.llm.elias_fano import EliasFano
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -187,6 +187,14 @@ def test_values_of_a_narrow_range_are_found_in_few_steps():
     assert sequence.find(np.concatenate([values, values[:1] - 1, values[-1:] + 1, np.array([0, 2**64 - 1], np.uint64)])).tolist() == [*range(len(values)), -1, -1, -1, -1]
 
 
+def test_stored_sequences_keep_only_what_their_use_needs():
+    values = EliasFano.of(np.arange(0, 90_000, 9, dtype=np.uint64), 20)
+    searched, read = key_sets.as_parts("x", values), key_sets.as_parts("x", values, by_place=True)
+    assert "x.ones" not in searched and "x.zeros" not in read
+    assert key_sets.sequence("x", searched).find(np.array([18, 19], np.uint64)).tolist() == [2, -1]
+    assert key_sets.sequence("x", read).get(np.array([2, 9_999])).tolist() == [18, 89_991]
+
+
 def test_language_model_prefers_text_like_its_own(spark, docs):
     model = ngram_model.train(spark.createDataFrame([(prose(7, 3_000),), ("willow copper meadow " * 400,)], "text string"))
     rated = {r["doc_id"]: r for r in ngram_model.score(spark.createDataFrame([(1, "willow copper meadow"), (2, "meadow copper willow"), (3, None)], "doc_id long, text string"), model).collect()}
