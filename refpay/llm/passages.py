@@ -9,8 +9,8 @@ Two documents share a passage if they have 13 words in a row in common.
 3. Documents are dealt into shards. Each shard gets the passages that its documents
    borrow, once each, and the text of their sources. Aho-Corasick automata over the
    passages' words first read the sources, which confirms the passages, and then all
-   documents of the shard, which finds every occurrence. So nothing is cut because
-   of a hash alone.
+   documents of the shard that borrow, which finds every occurrence. So nothing is cut
+   because of a hash alone.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from refpay.llm.elias_fano import EliasFano
 from refpay.llm.key_sets import as_parts, by_range, dealt_keys, frequent_keys, load, ranges_for, restored, save, sequence, shared_folder
-from refpay.llm.text import IS_SPACE, find_words, mix64, release_memory, slices, word_codes
+from refpay.llm.text import IS_SPACE, find_words, mix64, release_memory, slices, text_buffer, word_codes
 from refpay.session import scratch_store_path
 
 LENGTH = 13
@@ -39,6 +39,9 @@ BYTES_PER_WORD = 6.5
 #: Bytes of text in a shard on average; a longer document is a shard's only large one.
 IN_SHARD = 4 << 20
 
+#: Bytes of text whose runs of words are looked up together, as each lookup visits all key ranges.
+AT_ONCE = 16 << 20
+
 #: Letters in one automaton, which bounds its memory; a shard with more reads its documents again for the next.
 IN_AUTOMATON = 1_500_000
 
@@ -68,6 +71,32 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begin, end, at, row[at], mix64(rolled[at])
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``AT_ONCE`` bytes of text; a larger batch stays as it is."""
+    some, size = [], 0
+    for batch in batches:
+        if some and size + batch.column("text").nbytes > AT_ONCE:
+            yield pa.concat_batches(some)
+            some, size = [], 0
+        some.append(batch)
+        size += batch.column("text").nbytes
+    if some:
+        yield pa.concat_batches(some)
+
+
+def _repeated_runs(texts: pa.Array, again: KeySet, mask: np.uint64) -> list[np.ndarray]:
+    """Of each run of 13 words that may occur again: the bytes where it begins and ends, its first word, its row and its hash."""
+    none = np.zeros(0, np.int64)
+    parts, size, words = [(none, none, none, none, none.view(np.uint64))], 0, 0
+    for start, _, data, offsets in slices(texts, 4 << 20):
+        begin, end, at, row, keys = _runs(data, offsets)
+        held = np.flatnonzero(again.holds(keys & mask))
+        at = at[held]
+        parts.append((begin[at] + size, end[at + LENGTH - 1] + size, at + words, row[held] + start, keys[held]))
+        size, words = size + len(data), words + len(begin)
+    return [np.concatenate(part) for part in zip(*parts)]
+
+
 class _FirstOwners:
     """For each run of words in several documents, the least doc_id of these; one file per key range."""
 
@@ -78,13 +107,9 @@ class _FirstOwners:
         folder, ranges = shared_folder(docs, "owners"), ranges_for(docs, BYTES_PER_WORD)
 
         def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch.column("doc_id").to_numpy()
-                for start, _, data, offsets in slices(batch.column("text"), 4 << 20):
-                    *_, row, keys = _runs(data, offsets)
-                    held = np.flatnonzero(again.holds(keys & mask))
-                    keys, owners = keys[held], ids[start + row[held]]
-                    yield dealt_keys(*_least(keys, owners, np.zeros(len(keys), bool)), ranges)
+            for batch in _together(batches):
+                *_, row, keys = _repeated_runs(batch.column("text"), again, mask)
+                yield dealt_keys(*_least(keys, batch.column("doc_id").to_numpy()[row], np.zeros(len(keys), bool)), ranges)
             release_memory()
 
         def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -102,15 +127,14 @@ class _FirstOwners:
         self.again, self.mask, self.folder, self.ranges, self.files = again, mask, folder, ranges, frozenset(r["range"] for r in built)
 
     def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys several documents have, and who had them first."""
-        asked = np.flatnonzero(self.again.holds(keys & self.mask))
-        shared, owners = np.zeros(len(asked), bool), np.zeros(len(asked), np.int64)
-        for part, at in by_range(keys[asked], self.ranges):
+        """Which of the keys several documents have, in order of place, and who had them first."""
+        shared, owners = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        for part, at in by_range(keys, self.ranges):
             if part in self.files:
                 level = load(f"{self.folder}/{part}.arrow")
-                found = sequence("keys", level).find(keys[asked[at]])
+                found = sequence("keys", level).find(keys[at])
                 shared[at], owners[at] = found >= 0, level["owners"][found]
-        return asked[shared], owners[shared]
+        return np.flatnonzero(shared), owners[shared]
 
 
 def _least(keys: np.ndarray, owners: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,28 +149,28 @@ def _least(keys: np.ndarray, owners: np.ndarray, several: np.ndarray) -> tuple[n
 
 
 def _exchange(docs: DataFrame, owners: _FirstOwners) -> DataFrame:
-    """What documents lend and borrow: (source, shard, passage), where the shard is that of the borrower and null for the lender."""
+    """What documents lend and borrow: (source, borrower, shard, passage); for the lender, borrower and shard are null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _together(batches):
             ids, shards = batch.column("doc_id").to_numpy(), batch.column("shard").to_numpy()
-            for start, _, data, offsets in slices(batch.column("text"), 4 << 20):
-                begin, end, at, row, keys = _runs(data, offsets)
-                found, source = owners.of(keys)
-                order = np.argsort(found)
-                source, at, row = source[order], at[found[order]], row[found[order]] + start
-                mine = source <= ids[row]
-                source, at, row = source[mine], at[mine], row[mine]
-                # Neighbouring runs of one source make one passage. None leaves its row: the next run there begins 13 words later.
-                new = np.append(True, (np.diff(at) != 1) | (np.diff(source) != 0))[: len(at)]
-                first, last = at[new], at[np.append(new[1:], True)[: len(at)]] + LENGTH - 1
-                source, row = source[new], row[new]
-                texts = [data[begin[a] : end[b]].tobytes() for a, b in zip(first, last)]
-                borrower = pa.array(shards[row], pa.int64(), mask=source == ids[row])
-                yield pa.record_batch([pa.array(source), borrower, pa.array(texts, pa.binary())], ["source", "shard", "passage"])
+            data, _ = text_buffer(batch.column("text"))
+            begin, end, at, row, keys = _repeated_runs(batch.column("text"), owners.again, owners.mask)
+            found, source = owners.of(keys)
+            mine = source <= ids[row[found]]
+            found, source = found[mine], source[mine]
+            begin, end, at, row = begin[found], end[found], at[found], row[found]
+            # Neighbouring runs of one source make one passage. None leaves its row: the next run there begins 13 words later.
+            new = np.append(True, (np.diff(at) != 1) | (np.diff(source) != 0))[: len(at)]
+            last = np.append(new[1:], True)[: len(at)]
+            source, row = source[new], row[new]
+            texts = [data[a:b].tobytes() for a, b in zip(begin[new], end[last])]
+            lent = source == ids[row]
+            columns = [pa.array(source), pa.array(ids[row], mask=lent), pa.array(shards[row], mask=lent), pa.array(texts, pa.binary())]
+            yield pa.record_batch(columns, ["source", "borrower", "shard", "passage"])
         release_memory()
 
-    return docs.mapInArrow(run, "source long, shard long, passage binary")
+    return docs.mapInArrow(run, "source long, borrower long, shard long, passage binary")
 
 
 class _Spelling:
@@ -181,14 +205,20 @@ def _automata(patterns: set[str]) -> Iterator[ahocorasick.Automaton]:
 
 
 def _cut(texts: list[bytes], ids: list[int | None], given: pa.Table) -> pa.StructArray:
-    """Cut the passages out of a shard's texts; ``given`` has passages of sources, and passages to look for, which have no source."""
+    """Cut the passages out of a shard's texts.
+
+    ``given`` has passages of sources, passages to look for, which have no source, and
+    the ids of the documents to search, which have no passage.
+    """
+    borrowers = set(given.column("borrower").to_pylist()) - {None}
+    given = given.filter(given.column("passage").is_valid())
     passages = [(source, passage.split()) for source, passage in zip(given.column("source").to_pylist(), given.column("passage").to_pylist())]
     wanted = [words for source, words in passages if source is None]
     spelling = _Spelling({w for words in wanted for w in words})
     size, split = spelling.size, [text.split() for text in texts]
     # A passage keeps the last source that has it, so the smallest comes last.
     sources = sorted(((source, spelling.of(words)) for source, words in passages if source is not None), reverse=True)
-    spelt = [(k, own, spelling.of(words)) for k, (own, words) in enumerate(zip(ids, split)) if own is not None and len(words) >= LENGTH] if wanted else []
+    spelt = [(k, own, spelling.of(words)) for k, (own, words) in enumerate(zip(ids, split)) if own in borrowers]
     covered: dict[int, np.ndarray] = {}
 
     def search(patterns: set[str]) -> list[str]:
@@ -248,7 +278,8 @@ def cut_borrowed(docs: DataFrame) -> DataFrame:
     borrowed = both.where("shard is not null")
     lent = both.where("shard is null").select("source", "passage")
     sources = borrowed.select("source", "shard").distinct().join(lent, "source").select("shard", "source", "passage")
-    passages = sources.unionByName(borrowed.select("shard", F.lit(None).cast("long").alias("source"), "passage").distinct())
+    wanted, borrowers = borrowed.select("shard", "passage").distinct(), borrowed.select("shard", "borrower").distinct()
+    passages = sources.unionByName(wanted, allowMissingColumns=True).unionByName(borrowers, allowMissingColumns=True)
 
     # Packed, the documents' own columns can't clash with the shard's.
     packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("bytes"))

@@ -2,7 +2,10 @@
 
 import random
 import re
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from refpay.llm import passages
@@ -52,3 +55,20 @@ def test_cuts_equal_brute_force(spark, monkeypatch, in_automaton, in_piece):
 
 def test_no_documents_give_no_rows(spark):
     assert passages.cut_borrowed(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_small_batches_are_looked_up_together():
+    """A lookup visits every key range, so there must not be one for each batch."""
+    lookups = []
+
+    def of(keys):
+        lookups.append(len(keys))
+        return np.arange(len(keys)), np.zeros(len(keys), np.int64)
+
+    text = " ".join(map(str, range(20)))
+    batches = [pa.record_batch([pa.array([k]), pa.array([text]), pa.array([k % 3])], ["doc_id", "text", "shard"]) for k in range(50)]
+    owners = SimpleNamespace(of=of, again=SimpleNamespace(holds=lambda keys: np.ones(len(keys), bool)), mask=~np.uint64(0))
+    docs = SimpleNamespace(mapInArrow=lambda run, schema: list(run(iter(batches))))
+    rows = [r for batch in passages._exchange(docs, owners) for r in batch.to_pylist()]
+    assert lookups == [50 * 8]
+    assert rows == [{"source": 0, "borrower": k or None, "shard": k % 3 if k else None, "passage": text.encode()} for k in range(50)]
