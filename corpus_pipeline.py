@@ -48,9 +48,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take strings of 400 bytes that occur more than once out of the texts, and count the characters anew; null texts stay null."""
+    """Take passages that occur more than once, of 50 words or 400 bytes, out of the texts, and count the characters anew; null texts stay null."""
     in_small_batches(spark)
-    return suffix_dedup.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return suffix_dedup.without_repeats(docs, words=50).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

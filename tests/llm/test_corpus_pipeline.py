@@ -37,6 +37,16 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted([(1, a), (1, b), (2, c), (0, d), (3, ""), (3, "")])
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    """A passage of 52 words has fewer than 400 bytes here."""
+    passage = " ".join(w[:5] for w in words(7, count=52).split())
+    texts = [f"{words(k)} {passage} {words(k + 100)}" for k in range(3)] + [words(20), None]
+    docs = spark.createDataFrame([(k, t, len(t or "")) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    cut = {r["doc_id"]: r for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
+    assert len(passage) < 400 and [cut[k]["text"] for k in range(5)] == [t and t.replace(passage, "") for t in texts]
+    assert [cut[k]["n_chars"] for k in range(3)] == [len(t) - len(passage) for t in texts[:3]]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer's file")
 def test_stages_follow_one_another(spark, tmp_path):
     """Ids may be missing and columns may have names that the stages use themselves."""
